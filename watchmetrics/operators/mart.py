@@ -35,19 +35,24 @@ def daily_summary(events: DataFrame, dates=None, top_n: int = 10) -> DataFrame:
     when no user started a first view that day); its day-1 and day-7 rates are
     null then. Cohorts are decided over the whole event history.
     """
-    d = dau(events, dates)
-    w = avg_watch_time(events, dates)
-    c = conversion(events, dates)
-    top = top_movies(events, dates, top_n)
-    dev = device_distribution(events, dates)
-    ret = cohort_retention(events, cohorts=dates)
+    return summary_from_metrics(
+        dau(events, dates), avg_watch_time(events, dates), conversion(events, dates),
+        top_movies(events, dates, top_n), device_distribution(events, dates),
+        cohort_retention(events, cohorts=dates))
 
+
+def summary_from_metrics(dau_df: DataFrame, watch: DataFrame, conv: DataFrame, top: DataFrame,
+                         devices: DataFrame, retention: DataFrame) -> DataFrame:
+    """Assemble the nested daily summary from already computed metric tables.
+
+    The day set is that of ``dau_df``; the other tables are joined on the day,
+    their per-day records gathered into bounded arrays.
+    """
     top_a = _records(top, "metric_date", TOP_RECORD, F.col("rank")).withColumnRenamed("_records", "top_movies")
-    dev_a = _records(dev, "metric_date", DEVICE_RECORD,
+    dev_a = _records(devices, "metric_date", DEVICE_RECORD,
                      F.struct((-F.col("event_count")).alias("n"), F.col("device_type").alias("d"))) \
         .withColumnRenamed("_records", "device_distribution")
-    ret_d = ret.withColumn("metric_date", F.col("cohort_date"))
-    ret_a = ret_d.groupBy("metric_date").agg(
+    ret_a = retention.withColumn("metric_date", F.col("cohort_date")).groupBy("metric_date").agg(
         F.array_sort(F.collect_list(F.struct(F.col("day_number").alias("_k"),
                                              F.struct(*[F.col(f) for f in RETENTION_RECORD]).alias("_r")))).alias("_a"),
         F.max(F.when(F.col("day_number") == 1, F.col("retention_rate"))).alias("retention_d1"),
@@ -55,7 +60,7 @@ def daily_summary(events: DataFrame, dates=None, top_n: int = 10) -> DataFrame:
     ).select("metric_date", F.transform("_a", lambda x: x["_r"]).alias("retention"),
              "retention_d1", "retention_d7")
 
-    base = d.join(w, "metric_date", "left").join(c, "metric_date", "left")
+    base = dau_df.join(watch, "metric_date", "left").join(conv, "metric_date", "left")
     out = base.join(top_a, "metric_date", "left").join(ret_a, "metric_date", "left") \
         .join(dev_a, "metric_date", "left")
     empty_top = F.array().cast("array<struct<movie_id:string,view_count:bigint,rank:int>>")

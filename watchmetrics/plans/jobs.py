@@ -16,7 +16,13 @@ from watchmetrics.operators import mart as mart_ops
 from watchmetrics.operators import metrics as m
 from watchmetrics.operators import reports as rep
 from watchmetrics.operators import retention as ret
+from watchmetrics.operators import ingest
+from watchmetrics.plans import daily
+from watchmetrics.sources import event_store as io
+from watchmetrics.sources import metric_store as ms
+from watchmetrics.sources.storage import fresh_dir
 from watchmetrics.sources.tables import read_table
+from watchmetrics.schemas import EVENT_AVRO_SCHEMA
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -139,3 +145,173 @@ def scan_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Starts and finishes of 2026-03-10 to 2026-03-16."""
     return ev_ops.scan_events(_events(spark, root), "2026-03-10", "2026-03-16",
                               ["VIEW_STARTED", "VIEW_FINISHED"])
+
+
+# ---- ingest ------------------------------------------------------------------
+
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "event_messages")
+
+
+def validate_event_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Schema check of every topic message with its failing fields."""
+    return ingest.validate_messages(_messages(spark, root))
+
+
+def fill_event_defaults_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed wire fields of valid messages, defaults filled."""
+    return ingest.fill_event_defaults(_messages(spark, root))
+
+
+def normalize_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages in stored form."""
+    return ingest.normalize_events(_messages(spark, root))
+
+
+def quarantine_broken_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Block summary of the topic; broken messages go to a quarantine table and a
+    block over the limit stops the job."""
+    out = fresh_dir(spark, "quarantine")
+    return io.quarantine_broken_messages(_messages(spark, root), f"{out}/quarantine", f"{out}/blocks")
+
+
+def encode_wire_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored (compacted) events as keyed wire messages."""
+    return ingest.encode_wire_events(ev_ops.dedup_events(_events(spark, root)))
+
+
+def decode_avro_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Frame headers of the topic's binary messages, decoded against the event schema."""
+    return ingest.decode_framed_events(_messages(spark, root), {1: EVENT_AVRO_SCHEMA})
+
+
+# ---- event table writes --------------------------------------------------------
+
+def _last_event_day(events: DataFrame):
+    return events.agg(F.max("event_date")).first()[0]
+
+
+def write_event_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-append every landed row to a new date-partitioned event table."""
+    path = fresh_dir(spark, "events") + "/movie_events"
+    io.write_event_table(_events(spark, root), path)
+    return io.read_events(spark, path)
+
+
+def _landed_copy(spark: SparkSession, root: str, label: str) -> str:
+    path = fresh_dir(spark, label) + "/movie_events"
+    io.land_events(_events(spark, root), path)
+    return path
+
+
+def compact_event_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compact a landed copy of the event table to one row per event key."""
+    return io.compact_event_table(spark, _landed_copy(spark, root, "compact"))
+
+
+def _bad_clock_ids(events: DataFrame) -> DataFrame:
+    """Ids of events whose client clock is implausible: before 2001."""
+    return events.where(F.col("event_ts") < F.lit("2001-01-01").cast("timestamp")).select("event_id").distinct()
+
+
+def delete_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delete, by id, the events whose client clock lies before 2001."""
+    path = _landed_copy(spark, root, "delete")
+    ids = [r[0] for r in _bad_clock_ids(io.read_events(spark, path)).collect()]
+    return io.delete_events(spark, path, ids)
+
+
+def _malformed_user_ids(events: DataFrame) -> DataFrame:
+    """User ids that are not of the canonical 'user_<digits>' form."""
+    return events.where(~F.col("user_id").rlike(r"^user_[0-9]+$")).select("user_id").distinct()
+
+
+def erase_user_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Erase every event and registry row of users with malformed ids."""
+    work = fresh_dir(spark, "erase")
+    path = work + "/movie_events"
+    io.land_events(_events(spark, root), path)
+    reg_path = work + "/user_first_event"
+    read_table(spark, root, "user_registry").write.parquet(reg_path)
+    users = [r[0] for r in _malformed_user_ids(io.read_events(spark, path)).collect()]
+    return io.erase_users(spark, path, reg_path, users)
+
+
+def lookup_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events of every event id that occurs in more than one stored row
+    (redeliveries, retries and ids shared between users or days)."""
+    events = _events(spark, root)
+    ids = events.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
+    return ev_ops.lookup_events(events, ids)
+
+
+def publish_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the compacted events to a folder of three topic partitions."""
+    target = fresh_dir(spark, "publish") + "/topic"
+    return io.publish_events(_events(spark, root), target, partitions=3)
+
+
+# ---- metric store writes ---------------------------------------------------------
+
+def write_metric_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store every day's metrics twice (top 12, then top 10); return the stored top list."""
+    store = ms.MetricStore(fresh_dir(spark, "metrics"))
+    events = _events(spark, root)
+    days = [r[0] for r in events.select("event_date").distinct().collect()]
+    stamp = io.utc_now()
+    for top_n in (12, 10):
+        metrics = daily.compute_metrics(events, days, top_n)
+        daily.store_metric_tables(store, metrics, days, stamp)
+    return spark.read.parquet(store.table("agg_top_movies")) \
+        .select("metric_date", "rank", "movie_id", "view_count", "computed_at")
+
+
+def upsert_metric_mart_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the metrics of every stored day into a copy of the mart."""
+    store = ms.MetricStore(fresh_dir(spark, "mart"))
+    ms.load_mart(read_table(spark, root, "metric_mart"), store.mart)
+    rows = mart_ops.metrics_long(mart_ops.daily_summary(_events(spark, root)))
+    ms.upsert_mart(spark, store.mart, rows, io.utc_now())
+    return ms.read_mart(spark, store.mart)
+
+
+def export_daily_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every mart day as one Parquet folder of text columns."""
+    target = fresh_dir(spark, "archive") + "/daily"
+    return ms.export_daily(read_table(spark, root, "metric_mart"), target)
+
+
+def register_new_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Add every day's first viewers to the stored registry and store it."""
+    path = fresh_dir(spark, "registry") + "/user_first_event"
+    reg = ret.register_new_users(_events(spark, root), read_table(spark, root, "user_registry")) \
+        .withColumn("computed_at", F.lit(io.utc_now()).cast("timestamp"))
+    return ms.store_registry(reg, path).select("user_id", "first_date")
+
+
+def merge_user_registry_job(spark: SparkSession, root: str) -> DataFrame:
+    """Collapse the registry to one row per user and write it back."""
+    path = fresh_dir(spark, "registry") + "/user_first_event"
+    return ms.store_registry(ret.merge_user_registry(read_table(spark, root, "user_registry")), path)
+
+
+def _seeded_store(spark: SparkSession, root: str, label: str) -> ms.MetricStore:
+    store = ms.MetricStore(fresh_dir(spark, label))
+    ms.load_mart(read_table(spark, root, "metric_mart"), store.mart)
+    read_table(spark, root, "user_registry").write.parquet(store.registry)
+    return store
+
+
+def daily_aggregation_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job for the last stored event day, against copies of the mart and registry."""
+    events = _events(spark, root)
+    store = _seeded_store(spark, root, "daily")
+    return daily.run_daily(spark, store, events, _last_event_day(events))
+
+
+def backfill_metric_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill the 8 days ending at the last stored event day."""
+    events = _events(spark, root)
+    store = _seeded_store(spark, root, "backfill")
+    last = _last_event_day(events)
+    return daily.backfill(spark, store, events, last=last)
