@@ -17,6 +17,8 @@ from watchmetrics.operators import metrics as m
 from watchmetrics.operators import reports as rep
 from watchmetrics.operators import retention as ret
 from watchmetrics.operators import ingest
+from watchmetrics.operators import requests as rq
+from watchmetrics.operators import runs as runs_ops
 from watchmetrics.plans import daily
 from watchmetrics.sources import event_store as io
 from watchmetrics.sources import metric_store as ms
@@ -315,3 +317,74 @@ def backfill_metric_days_job(spark: SparkSession, root: str) -> DataFrame:
     store = _seeded_store(spark, root, "backfill")
     last = _last_event_day(events)
     return daily.backfill(spark, store, events, last=last)
+
+
+# ---- request log and job runs ------------------------------------------------------
+
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "request_log")
+
+
+def request_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per minute by service, method, endpoint and status."""
+    return rq.request_counts(_log(spark, root))
+
+
+def error_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests per minute by service, method, endpoint and error type."""
+    return rq.error_counts(_log(spark, root))
+
+
+def latency_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute cumulative latency histograms."""
+    return rq.latency_histogram(_log(spark, root))
+
+
+def latency_quantiles_from_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute latency quantiles per service from bucketed latencies."""
+    return rq.latency_quantiles_from_log(_log(spark, root))
+
+
+def request_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per second per minute and service."""
+    return rq.request_rate(_log(spark, root))
+
+
+def error_ratio_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute error ratio per service."""
+    return rq.error_ratio(_log(spark, root))
+
+
+def error_ratio_by_type_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute error ratio per service and error type."""
+    return rq.error_ratio_by_type(_log(spark, root))
+
+
+def availability_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute availability per service."""
+    return rq.availability(_log(spark, root))
+
+
+def load_test_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact latency report per endpoint against the load-test thresholds."""
+    return rq.load_test_report(_log(spark, root))
+
+
+def latency_summary_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based latency report per endpoint."""
+    return rq.latency_summary_approx(_log(spark, root))
+
+
+def job_run_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Job runs by outcome with a duration histogram per cluster."""
+    return runs_ops.job_run_stats(read_table(spark, root, "job_runs"))
+
+
+def last_run_per_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest run and run count per cluster and computed day."""
+    return runs_ops.last_run_per_day(read_table(spark, root, "job_runs"))
+
+
+def events_published_per_minute_job(spark: SparkSession, root: str) -> DataFrame:
+    """Valid published events per minute and type."""
+    return ingest.events_published(_messages(spark, root))
