@@ -19,6 +19,10 @@ from watchmetrics.operators import retention as ret
 from watchmetrics.operators import ingest
 from watchmetrics.operators import requests as rq
 from watchmetrics.operators import runs as runs_ops
+from watchmetrics.operators import series
+from watchmetrics.operators import slo
+from watchmetrics.operators import alerts
+from watchmetrics.plans import dashboards as dash
 from watchmetrics.plans import daily
 from watchmetrics.sources import event_store as io
 from watchmetrics.sources import metric_store as ms
@@ -388,3 +392,81 @@ def last_run_per_day_job(spark: SparkSession, root: str) -> DataFrame:
 def events_published_per_minute_job(spark: SparkSession, root: str) -> DataFrame:
     """Valid published events per minute and type."""
     return ingest.events_published(_messages(spark, root))
+
+
+# ---- scraped samples, alerts and service levels -----------------------------------
+
+def _samples(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "metric_samples")
+
+
+def _evals(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "alert_evals")
+
+
+def counter_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute increase and rate of every counter series."""
+    return series.counter_rate(_samples(spark, root))
+
+
+def histogram_quantile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute latency quantiles per service from scraped buckets."""
+    return series.histogram_quantile(_samples(spark, root))
+
+
+def gauge_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute consumer lag by group and topic."""
+    return series.gauge_rollup(_samples(spark, root))
+
+
+def series_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, max, sum and last value of every series."""
+    return series.series_summary(_samples(spark, root))
+
+
+def threshold_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    """Error ratio and p95 bands per five-minute window and service."""
+    return slo.threshold_bands(_log(spark, root), _samples(spark, root))
+
+
+def sli_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Producer SLIs per five-minute window and cluster."""
+    return slo.sli_report(_log(spark, root), _samples(spark, root))
+
+
+def sli_gate_job(spark: SparkSession, root: str) -> DataFrame:
+    """SLI gate at the latest sample; the result is also written as a check record."""
+    result = slo.sli_gate(_samples(spark, root))
+    path = fresh_dir(spark, "sli-gate") + "/result"
+    result.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(result.schema).json(path)
+
+
+def infrastructure_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute infrastructure panels."""
+    return dash.infrastructure_dashboard(_samples(spark, root))
+
+
+def service_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute service panels."""
+    return dash.service_dashboard(_samples(spark, root))
+
+
+def alert_rule_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
+    """The six alert rules evaluated every minute from scraped samples."""
+    return slo.alert_rule_evaluation(_samples(spark, root))
+
+
+def alert_episodes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pending, firing and resolved episodes of the stored rule evaluations."""
+    return alerts.alert_episodes(_evals(spark, root))
+
+
+def group_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fired alerts grouped for notification."""
+    return alerts.group_alerts(alerts.alert_episodes(_evals(spark, root)))
+
+
+def inhibit_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fired warnings marked when a critical with the same name and job covers them."""
+    return alerts.inhibit_alerts(alerts.alert_episodes(_evals(spark, root)), ("alertname", "job"))
