@@ -28,7 +28,10 @@ from watchmetrics.sources import event_store as io
 from watchmetrics.sources import metric_store as ms
 from watchmetrics.sources.storage import fresh_dir
 from watchmetrics.sources.tables import read_table
-from watchmetrics.schemas import EVENT_AVRO_SCHEMA
+from watchmetrics.schemas import ALERT_EVALS, EVENT_AVRO_SCHEMA, STORED_EVENT
+from watchmetrics.streaming import alerts as st_alerts
+from watchmetrics.streaming import events as st_events
+from watchmetrics.streaming import metrics as st_metrics
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -470,3 +473,50 @@ def group_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 def inhibit_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Fired warnings marked when a critical with the same name and job covers them."""
     return alerts.inhibit_alerts(alerts.alert_episodes(_evals(spark, root)), ("alertname", "job"))
+
+
+# ---- streams ---------------------------------------------------------------------
+# Each stream reads its table's file as a file stream and runs until everything
+# available is processed; its outputs and checkpoint live in a fresh folder.
+
+def dedup_event_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed events into a deduplicated table."""
+    work = fresh_dir(spark, "dedup-stream")
+    src = st_events.read_stream(spark, f"{root}/movie_events.parquet", STORED_EVENT)
+    return st_events.dedup_stream(src, f"{work}/movie_events", f"{work}/_checkpoint")
+
+
+def dedup_event_stream_watermark_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed events, keeping each key's first arrival within a one-hour delay."""
+    work = fresh_dir(spark, "dedup-watermark")
+    src = st_events.read_stream(spark, f"{root}/movie_events.parquet", STORED_EVENT)
+    return st_events.dedup_stream_within_delay(src, f"{work}/movie_events", f"{work}/_checkpoint", "1 hour")
+
+
+def ingest_event_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into the stored event table, quarantining bad messages."""
+    work = fresh_dir(spark, "ingest")
+    src = st_events.message_stream(spark, f"{root}/event_messages.parquet")
+    return st_events.ingest_stream(src, f"{work}/movie_events", f"{work}/quarantine", f"{work}/_checkpoint")
+
+
+def refresh_metrics_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed events and keep the daily metrics current."""
+    store = ms.MetricStore(fresh_dir(spark, "refresh"))
+    src = st_events.read_stream(spark, f"{root}/movie_events.parquet", STORED_EVENT)
+    mart = st_metrics.refresh_metrics_stream(src, store, f"{store.root}/_checkpoint")
+    return mart.select("metric_date", "metric_name", "metric_value")
+
+
+def events_published_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live per-minute published event counts from the topic stream."""
+    work = fresh_dir(spark, "published")
+    src = st_events.message_stream(spark, f"{root}/event_messages.parquet")
+    return st_metrics.events_published_stream(src, f"{work}/counts", f"{work}/_checkpoint")
+
+
+def alert_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alert episodes kept by a stateful stream over the rule evaluations."""
+    work = fresh_dir(spark, "alerts")
+    src = st_events.read_stream(spark, f"{root}/alert_evals.parquet", ALERT_EVALS)
+    return st_alerts.alert_stream(src, f"{work}/episodes", f"{work}/_checkpoint")
