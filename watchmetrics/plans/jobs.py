@@ -26,6 +26,7 @@ from watchmetrics.plans import dashboards as dash
 from watchmetrics.plans import daily
 from watchmetrics.sources import event_store as io
 from watchmetrics.sources import metric_store as ms
+from watchmetrics.sources import synthetic
 from watchmetrics.sources.storage import fresh_dir
 from watchmetrics.sources.tables import read_table
 from watchmetrics.schemas import ALERT_EVALS, EVENT_AVRO_SCHEMA, STORED_EVENT
@@ -520,3 +521,10 @@ def alert_stream_job(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "alerts")
     src = st_events.read_stream(spark, f"{root}/alert_evals.parquet", ALERT_EVALS)
     return st_alerts.alert_stream(src, f"{work}/episodes", f"{work}/_checkpoint")
+
+
+def synthetic_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded uniform stand-in as large as the stored event table, over the 8
+    days ending at its last day."""
+    stats = _events(spark, root).agg(F.count(F.lit(1)).alias("n"), F.max("event_date").alias("last")).first()
+    return synthetic.synthetic_events(spark, n=int(stats["n"]), last_day=stats["last"], seed=42)
