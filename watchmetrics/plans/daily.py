@@ -43,24 +43,30 @@ def day_range(first, last) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def compute_metrics(events: DataFrame, days: list[dt.date], top_n: int = 10) -> dict[str, DataFrame]:
+def compute_metrics(events: DataFrame, days: list[dt.date], top_n: int = 10,
+                    dedup_all: bool = True) -> dict[str, DataFrame]:
     """The six metric tables for ``days``, each staged once so that storing and
     summarizing them does not recompute from the events.
 
     Deduplication runs once on the days' events and is shared by the counts.
-    Retention covers the cohorts of each day and the ``horizon`` days before
-    it, since a day's activity changes those cohorts' later day numbers.
+    With ``dedup_all`` (the daily job) every metric reads deduplicated events;
+    otherwise top movies and cohorts read the events as stored, as the
+    per-metric definitions do (distinct counts need no deduplication, but a
+    key whose versions differ in type counts under each type). Retention
+    covers the cohorts of each day and the ``horizon`` days before it, since a
+    day's activity changes those cohorts' later day numbers.
     """
     day_set = sorted(set(days))
     deduped = stage(dedup_events(restrict_days(events, day_set)))
     cohort_days = sorted({d - dt.timedelta(days=k) for d in day_set for k in range(RETENTION_HORIZON + 1)})
+    history = dedup_events(events) if dedup_all else events
     out = {
         "agg_dau": dau(deduped, day_set),
         "agg_avg_watch_time": avg_watch_time(deduped, day_set, deduplicate=False),
-        "agg_top_movies": top_movies(deduped, day_set, top_n),
+        "agg_top_movies": top_movies(deduped if dedup_all else events, day_set, top_n),
         "agg_conversion": conversion(deduped, day_set, deduplicate=False),
         "agg_device_distribution": device_distribution(deduped, day_set, deduplicate=False),
-        "agg_retention": cohort_retention(dedup_events(events), cohorts=cohort_days),
+        "agg_retention": cohort_retention(history, cohorts=cohort_days),
     }
     return {k: stage(v) for k, v in out.items()}
 
@@ -75,11 +81,11 @@ def store_metric_tables(store: MetricStore, metrics: dict[str, DataFrame], days:
 
 
 def run_days(spark: SparkSession, store: MetricStore, events: DataFrame, days, computed_at=None,
-             top_n: int = 10, export: bool = True) -> DataFrame:
+             top_n: int = 10, export: bool = True, dedup_all: bool = True) -> DataFrame:
     """Compute and store the metrics of ``days``; return their mart rows after the run."""
     days = sorted({as_date(d) for d in days})
     computed_at = computed_at or dt.datetime.now(dt.timezone.utc)
-    metrics = compute_metrics(events, days, top_n)
+    metrics = compute_metrics(events, days, top_n, dedup_all)
     store_metric_tables(store, metrics, days, computed_at)
 
     registry = register_new_users(events, read_registry(spark, store.registry), days) \

@@ -270,7 +270,7 @@ def write_metric_tables_job(spark: SparkSession, root: str) -> DataFrame:
     days = [r[0] for r in events.select("event_date").distinct().collect()]
     stamp = io.utc_now()
     for top_n in (12, 10):
-        metrics = daily.compute_metrics(events, days, top_n)
+        metrics = daily.compute_metrics(events, days, top_n, dedup_all=False)
         daily.store_metric_tables(store, metrics, days, stamp)
     return spark.read.parquet(store.table("agg_top_movies")) \
         .select("metric_date", "rank", "movie_id", "view_count", "computed_at")
