@@ -179,10 +179,12 @@ def normalize_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_broken_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Block summary of the topic; broken messages go to a quarantine table and a
-    block over the limit stops the job."""
+    """Block summary of the whole topic, with broken messages written to a
+    quarantine table. As an audit over history it reports failed blocks in the
+    ``failed`` column; the consumer-side call (the default of
+    ``quarantine_broken_messages``) stops with an error instead."""
     out = fresh_dir(spark, "quarantine")
-    return io.quarantine_broken_messages(_messages(spark, root), f"{out}/quarantine", f"{out}/blocks")
+    return io.quarantine_broken_messages(_messages(spark, root), f"{out}/quarantine", f"{out}/blocks", fail=False)
 
 
 def encode_wire_events_job(spark: SparkSession, root: str) -> DataFrame:
