@@ -33,9 +33,21 @@ def latest_by_key(df: DataFrame, keys: Sequence[str] = EVENT_KEY,
         .select(*df.columns)
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
-    """The event table with one row per (event_date, user_id, event_id), newest version winning."""
-    return latest_by_key(events.select(*STORED_EVENT_COLUMNS), EVENT_KEY, "inserted_at")
+def dedup_events(events: DataFrame, needed=None) -> DataFrame:
+    """The event table with one row per (event_date, user_id, event_id), newest version winning.
+
+    With ``needed`` (column names), only the key, the version and the columns up
+    to the last needed one in table order are carried through the shuffle: the
+    winning row's value of a column depends only on the columns before it in
+    the tie-break order, so the result for those columns is unchanged.
+    """
+    cols = list(STORED_EVENT_COLUMNS)
+    if needed is not None:
+        order = [c for c in cols if c not in EVENT_KEY and c != "inserted_at"]
+        last = max((order.index(c) for c in needed if c in order), default=-1)
+        keep = set(EVENT_KEY) | {"inserted_at"} | set(order[:last + 1])
+        cols = [c for c in cols if c in keep]
+    return latest_by_key(events.select(*cols), EVENT_KEY, "inserted_at")
 
 
 def scan_events(events: DataFrame, first=None, last=None,
@@ -98,7 +110,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     """One row per (user_id, session_id) of the deduplicated events: event count,
     first and last event time, span in seconds, distinct movies, and whether a
     view finished."""
-    d = dedup_events(events)
+    d = dedup_events(events, needed=["movie_id", "event_type", "event_ts", "session_id"])
     out = d.groupBy("user_id", "session_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_ts").alias("first_ts"),

@@ -132,14 +132,14 @@ def device_distribution(events: DataFrame, dates=None, deduplicate: bool = True)
     """Events of any type per (day, device); no row for a device absent that day."""
     ev = restrict_days(events, dates)
     if deduplicate:
-        ev = dedup_events(ev)
+        ev = dedup_events(ev, needed=["device_type"])
     return ev.groupBy(F.col("event_date").alias("metric_date"), "device_type").agg(
         F.count(F.lit(1)).cast("long").alias("event_count"))
 
 
 def daily_volume(events: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Deduplicated events and distinct users for every stored day."""
-    ev = dedup_events(events) if deduplicate else events
+    ev = dedup_events(events, needed=[]) if deduplicate else events
     return ev.groupBy("event_date").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.countDistinct("user_id").cast("long").alias("users"),

@@ -59,7 +59,7 @@ def compute_metrics(events: DataFrame, days: list[dt.date], top_n: int = 10,
     day_set = sorted(set(days))
     deduped = stage(dedup_events(restrict_days(events, day_set)))
     cohort_days = sorted({d - dt.timedelta(days=k) for d in day_set for k in range(RETENTION_HORIZON + 1)})
-    history = dedup_events(events) if dedup_all else events
+    history = dedup_events(events, needed=["event_type"]) if dedup_all else events
     out = {
         "agg_dau": dau(deduped, day_set),
         "agg_avg_watch_time": avg_watch_time(deduped, day_set, deduplicate=False),
