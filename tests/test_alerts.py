@@ -81,3 +81,10 @@ def test_group_and_inhibit(spark):
     assert ("Custom", True) in inhibited
     by_cluster = {r["inhibited"] for r in alerts.inhibit_alerts(eps, ("cluster", "job")).collect()}
     assert by_cluster == {True}
+
+
+def test_episodes_do_not_depend_on_chunk_size(spark):
+    df = spark.createDataFrame(rule_rows(), ALERT_EVALS)
+    base = naive(episodes_of(alerts.alert_episodes(df)))
+    for chunk in (15, 30, 45, 100):
+        assert naive(episodes_of(alerts.alert_episodes(df, chunk_s=chunk))) == base

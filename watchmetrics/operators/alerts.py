@@ -52,6 +52,13 @@ def rule_hold_seconds(alertname: Column, rules: Sequence[Rule] = RULES) -> Colum
     return out
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where null equals null (label columns are often null)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def evaluations(evals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per label set and evaluation time with ``holds``: true only when
     every row at that time holds."""
@@ -61,30 +68,68 @@ def evaluations(evals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         .withColumn("holds", F.col("_h") == 1).drop("_h")
 
 
-def alert_episodes(evals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def alert_episodes(evals: DataFrame, rules: Sequence[Rule] = RULES, chunk_s: int = 86_400) -> DataFrame:
     """Maximal runs of holding evaluations per label set: active_at (first
     evaluation of the run), fired_at (first evaluation at least the hold after
     it, or null) and resolved_at (the evaluation that ended the run, null while
     it lasts).
 
-    A gaps-and-islands pass over each label set's evaluations in time order;
-    evaluations arrive at a fixed cadence per label set, so a label set's
-    history grows with time, not with the number of monitored services.
+    A gaps-and-islands scan done in two levels, so that no label set's whole
+    history lands in one task: evaluations are ordered inside chunks of
+    ``chunk_s`` seconds per label set, and each chunk learns from a small table
+    of per-chunk summaries (one row per label set and chunk) what precedes and
+    follows it: whether the evaluation before it held, when the run it
+    continues started, and the time of the evaluation after it. Episodes are
+    then one aggregate per (label set, active_at), combined map-side.
     """
-    ev = evaluations(evals, rules)
-    w = Window.partitionBy(*ALERT_LABELS).orderBy("eval_ts")
-    prev = F.lag("holds").over(w)
-    ev = ev.withColumn("_start", F.col("holds") & F.coalesce(~prev, F.lit(True))) \
-        .withColumn("_next", F.lead("eval_ts").over(w))
-    ev = ev.withColumn("active_at", F.max(F.when(F.col("_start"), F.col("eval_ts")))
-                       .over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    held = ev.where("holds")
+    labels = list(ALERT_LABELS)
+    ev = evaluations(evals, rules).withColumn(
+        "_chunk", F.floor(F.unix_seconds("eval_ts") / F.lit(chunk_s)).cast("long"))
+    local = Window.partitionBy(*labels, "_chunk").orderBy("eval_ts")
+    ev = ev.withColumn("_prev_local", F.lag("holds").over(local)) \
+        .withColumn("_next_local", F.lead("eval_ts").over(local))
+
+    # One row per label set and chunk; starts inside a chunk are known except
+    # for its first evaluation, whose predecessor lies in the chunk before.
+    known_start = F.col("holds") & (F.col("_prev_local") == F.lit(False))
+    summary = ev.groupBy(*labels, "_chunk").agg(
+        F.min(F.struct("eval_ts", "holds")).alias("_first"),
+        F.max(F.struct("eval_ts", "holds")).alias("_last"),
+        F.max(F.when(known_start, F.col("eval_ts"))).alias("_known_start"),
+    )
+    chunks = Window.partitionBy(*labels).orderBy("_chunk")
+    summary = summary.select(
+        *labels, "_chunk",
+        F.col("_first")["eval_ts"].alias("_chunk_first"),
+        F.col("_last")["eval_ts"].alias("_chunk_last"),
+        F.lag(F.col("_last")["holds"]).over(chunks).alias("_carry_hold"),
+        F.lead(F.col("_first")["eval_ts"]).over(chunks).alias("_carry_next"),
+        F.col("_first")["holds"].alias("_first_holds"),
+        "_known_start",
+    )
+    first_starts = F.col("_first_holds") & F.coalesce(~F.col("_carry_hold"), F.lit(True))
+    summary = summary.withColumn(
+        "_chunk_start", F.greatest(F.col("_known_start"), F.when(first_starts, F.col("_chunk_first"))))
+    summary = summary.withColumn(
+        "_start_before", F.max("_chunk_start").over(chunks.rowsBetween(Window.unboundedPreceding, -1)))
+
+    j = join_null_safe(ev, summary.drop("_known_start", "_first_holds", "_chunk_start"), [*labels, "_chunk"])
+    is_first = F.col("eval_ts") == F.col("_chunk_first")
+    prev_hold = F.when(is_first, F.col("_carry_hold")).otherwise(F.col("_prev_local"))
+    j = j.withColumn("_is_start", F.col("holds") & F.coalesce(~prev_hold, F.lit(True)))
+    # The latest run start at or before each evaluation: in its chunk, else carried in.
+    running = local.rowsBetween(Window.unboundedPreceding, 0)
+    j = j.withColumn("active_at", F.coalesce(
+        F.max(F.when(F.col("_is_start"), F.col("eval_ts"))).over(running), F.col("_start_before")))
+    j = j.withColumn("_next", F.when(F.col("eval_ts") == F.col("_chunk_last"), F.col("_carry_next"))
+                     .otherwise(F.col("_next_local")))
+    held = j.where("holds")
     hold = rule_hold_seconds(F.col("alertname"), rules)
     fires = F.unix_micros("eval_ts") >= F.unix_micros("active_at") + hold * F.lit(1_000_000)
-    return held.groupBy(*ALERT_LABELS, "active_at").agg(
+    return held.groupBy(*labels, "active_at").agg(
         F.min(F.when(fires, F.col("eval_ts"))).alias("fired_at"),
-        F.max(F.struct("eval_ts", "_next")).alias("_last"),
-    ).select(*ALERT_LABELS, "active_at", "fired_at", F.col("_last._next").alias("resolved_at"))
+        F.max(F.struct("eval_ts", "_next")).alias("_end"),
+    ).select(*labels, "active_at", "fired_at", F.col("_end._next").alias("resolved_at"))
 
 
 def group_alerts(episodes: DataFrame) -> DataFrame:
