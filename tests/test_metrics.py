@@ -159,3 +159,15 @@ def test_reports(spark):
     assert [(r["rank"], r["movie_id"], r["total_views"]) for r in overall] == [(1, "m0", 4.0), (2, "m1", 4.0)]
     heat = reports.retention_heatmap(ret.cohort_retention(df)).first()
     assert heat["cohort"] == "2026-01-15" and heat["day_0"] == "100%" and heat["day_7"] == "0%"
+
+
+def test_dau_approx_is_within_bounds(spark, data_dir):
+    import os
+    from watchmetrics.sources.tables import read_table
+    for sf in ("sf0.01", "odd"):
+        ev = read_table(spark, os.path.join(data_dir, sf), "movie_events")
+        exact = {r["metric_date"]: r["dau"] for r in m.dau(ev).collect()}
+        est = {r["metric_date"]: r["dau_est"] for r in m.dau_approx(ev).collect()}
+        assert set(exact) == set(est)
+        for d, n in exact.items():
+            assert abs(est[d] - n) <= (3 if n < 60 else 0.05 * n), (sf, d, n, est[d])
