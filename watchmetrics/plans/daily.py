@@ -88,7 +88,8 @@ def run_days(spark: SparkSession, store: MetricStore, events: DataFrame, days, c
     metrics = compute_metrics(events, days, top_n, dedup_all)
     store_metric_tables(store, metrics, days, computed_at)
 
-    registry = register_new_users(events, read_registry(spark, store.registry), days) \
+    starters = dedup_events(restrict_days(events, days), needed=["event_type"]) if dedup_all else events
+    registry = register_new_users(starters, read_registry(spark, store.registry), days) \
         .withColumn("computed_at", F.lit(computed_at).cast("timestamp"))
     store_registry(registry, store.registry)
 
