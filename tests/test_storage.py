@@ -108,3 +108,15 @@ def test_backfill_equals_days_in_any_order(spark, workdir):
     assert key(one) == key(two)
     regs = [{(r["user_id"], r["first_date"]) for r in ms.read_registry(spark, s.registry).collect()} for s in (a, b)]
     assert regs[0] == regs[1]
+
+
+def test_daily_run_from_a_complete_registry_matches_the_history_scan(spark, workdir):
+    ev = sample_events(spark)
+    stamp = dt.datetime(2026, 1, 20, tzinfo=dt.timezone.utc)
+    a, b = ms.MetricStore(f"{workdir}/a"), ms.MetricStore(f"{workdir}/b")
+    daily.run_daily(spark, a, ev, D, stamp)
+    daily.run_daily(spark, b, ev, D, stamp)
+    x = {(r["metric_name"], r["metric_value"]) for r in daily.run_daily(spark, a, ev, D2, stamp).collect()}
+    y = {(r["metric_name"], r["metric_value"])
+         for r in daily.run_daily(spark, b, ev, D2, stamp, registry_complete=True).collect()}
+    assert x == y

@@ -22,7 +22,7 @@ from watchmetrics.operators.metrics import (
     avg_watch_time, conversion, dau, device_distribution, restrict_days, top_movies,
 )
 from watchmetrics.operators.retention import (
-    RETENTION_HORIZON, cohort_retention, register_new_users,
+    RETENTION_HORIZON, cohort_retention, register_new_users, retention_from_cohorts,
 )
 from watchmetrics.sources.metric_store import (
     METRIC_TABLES, MetricStore, export_daily, read_mart, read_registry, store_registry,
@@ -44,7 +44,7 @@ def day_range(first, last) -> list[dt.date]:
 
 
 def compute_metrics(events: DataFrame, days: list[dt.date], top_n: int = 10,
-                    dedup_all: bool = True) -> dict[str, DataFrame]:
+                    dedup_all: bool = True, cohorts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The six metric tables for ``days``, each staged once so that storing and
     summarizing them does not recompute from the events.
 
@@ -54,7 +54,10 @@ def compute_metrics(events: DataFrame, days: list[dt.date], top_n: int = 10,
     per-metric definitions do (distinct counts need no deduplication, but a
     key whose versions differ in type counts under each type). Retention
     covers the cohorts of each day and the ``horizon`` days before it, since a
-    day's activity changes those cohorts' later day numbers.
+    day's activity changes those cohorts' later day numbers. ``cohorts`` (user_id,
+    first_date), when the caller maintains a complete first-view registry,
+    replaces the scan of all history: only the cohorts' users and the days
+    they can return on are read.
     """
     day_set = sorted(set(days))
     deduped = stage(dedup_events(restrict_days(events, day_set)))
@@ -66,7 +69,11 @@ def compute_metrics(events: DataFrame, days: list[dt.date], top_n: int = 10,
         "agg_top_movies": top_movies(deduped if dedup_all else events, day_set, top_n),
         "agg_conversion": conversion(deduped, day_set, deduplicate=False),
         "agg_device_distribution": device_distribution(deduped, day_set, deduplicate=False),
-        "agg_retention": cohort_retention(history, cohorts=cohort_days),
+        "agg_retention": cohort_retention(history, cohorts=cohort_days) if cohorts is None else
+        retention_from_cohorts(
+            cohorts.where(F.col("first_date").isin(cohort_days)).select("user_id", F.col("first_date")
+                                                                         .alias("cohort_date")),
+            restrict_days(events, (cohort_days[0], cohort_days[-1] + dt.timedelta(days=RETENTION_HORIZON)))),
     }
     return {k: stage(v) for k, v in out.items()}
 
@@ -81,11 +88,12 @@ def store_metric_tables(store: MetricStore, metrics: dict[str, DataFrame], days:
 
 
 def run_days(spark: SparkSession, store: MetricStore, events: DataFrame, days, computed_at=None,
-             top_n: int = 10, export: bool = True, dedup_all: bool = True) -> DataFrame:
+             top_n: int = 10, export: bool = True, dedup_all: bool = True,
+             cohorts: DataFrame | None = None) -> DataFrame:
     """Compute and store the metrics of ``days``; return their mart rows after the run."""
     days = sorted({as_date(d) for d in days})
     computed_at = computed_at or dt.datetime.now(dt.timezone.utc)
-    metrics = compute_metrics(events, days, top_n, dedup_all)
+    metrics = compute_metrics(events, days, top_n, dedup_all, cohorts)
     store_metric_tables(store, metrics, days, computed_at)
 
     starters = dedup_events(restrict_days(events, days), needed=["event_type"]) if dedup_all else events
@@ -110,10 +118,20 @@ def run_days(spark: SparkSession, store: MetricStore, events: DataFrame, days, c
 
 
 def run_daily(spark: SparkSession, store: MetricStore, events: DataFrame, day=None,
-              computed_at=None) -> DataFrame:
-    """The daily job for one day (default: yesterday in UTC)."""
+              computed_at=None, registry_complete: bool = False) -> DataFrame:
+    """The daily job for one day (default: yesterday in UTC).
+
+    With ``registry_complete`` (the store's registry was built by these jobs over
+    all history) cohorts come from the registry instead of a scan of all
+    history; the registry must then be current up to the day before ``day``.
+    """
     day = as_date(day) if day is not None else yesterday_utc()
-    return run_days(spark, store, events, [day], computed_at)
+    cohorts = None
+    if registry_complete:
+        reg = read_registry(spark, store.registry)
+        fresh = register_new_users(events, reg, [day])
+        cohorts = fresh
+    return run_days(spark, store, events, [day], computed_at, cohorts=cohorts)
 
 
 def backfill(spark: SparkSession, store: MetricStore, events: DataFrame, first=None, last=None,
