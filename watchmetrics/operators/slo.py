@@ -59,8 +59,12 @@ def sli_report(log: DataFrame, samples: DataFrame, window_s: int = 300) -> DataF
         F.count(F.lit(1)).alias("_n"), F.count_if("is_error").alias("_e"))
     errs = errs.select("window_start", "cluster",
                        round_half_even(F.col("_e") / F.col("_n") * F.lit(100.0), 4).alias("error_rate_pct"))
-    lag = latest_per_instant(samples, ["kafka_consumergroup_lag"], 60, 300) \
-        .groupBy("t", "cluster").agg(F.sum("value").alias("kafka_lag"))
+    lag_samples = samples.where(F.col("name") == "kafka_consumergroup_lag")
+    first, last = instant_range(lag_samples, 60)
+    lag = latest_per_instant(lag_samples, ["kafka_consumergroup_lag"], 60, 300)
+    lag = lag.where((F.col("t") >= F.lit(first)) & (F.col("t") <= F.lit(last))) if first is not None \
+        else lag.where(F.lit(False))
+    lag = lag.groupBy("t", "cluster").agg(F.sum("value").alias("kafka_lag"))
     lag = lag.withColumn("window_start", F.timestamp_micros(F.unix_micros("t") - F.lit(window_s * 1_000_000))) \
         .drop("t")
     up = samples.where((F.col("name") == "up") & (F.col("job") == "producer")) \

@@ -23,6 +23,7 @@ from watchmetrics.operators import series
 from watchmetrics.operators import slo
 from watchmetrics.operators import alerts
 from watchmetrics.plans import dashboards as dash
+from watchmetrics.plans import gate
 from watchmetrics.plans import daily
 from watchmetrics.sources import event_store as io
 from watchmetrics.sources import metric_store as ms
@@ -441,11 +442,13 @@ def sli_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sli_gate_job(spark: SparkSession, root: str) -> DataFrame:
-    """SLI gate at the latest sample; the result is also written as a check record."""
-    result = slo.sli_gate(_samples(spark, root))
+    """SLI gate at the latest sample, written as a check record and read back.
+    (``python -m watchmetrics.plans.gate`` also exits non-zero on a failure.)"""
     path = fresh_dir(spark, "sli-gate") + "/result"
-    result.coalesce(1).write.mode("overwrite").json(path)
-    return spark.read.schema(result.schema).json(path)
+    gate.run_gate(spark, root, path)
+    return spark.read.schema(
+        "cluster string, p95_ms double, error_rate_pct double, kafka_lag bigint, producer_up boolean, "
+        "passed boolean").json(path)
 
 
 def infrastructure_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
