@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmetrics.functions.numeric import ratio, round_half_even
-from watchmetrics.operators.metrics import resolve_days, restrict_days
+from watchmetrics.operators.metrics import restrict_days
 
 RETENTION_HORIZON = 7
 
@@ -99,18 +99,6 @@ def merge_user_registry(registry: DataFrame) -> DataFrame:
     )
 
 
-def cohort_days_touched(days, horizon: int = RETENTION_HORIZON):
-    """Cohort days whose retention a change on ``days`` can alter: each day and the
-    ``horizon`` days before it."""
-    import datetime as dt
-    _, _, explicit = resolve_days(days)
-    out = set()
-    for d in explicit or []:
-        for k in range(horizon + 1):
-            out.add(d - dt.timedelta(days=k))
-    return sorted(out)
-
-
 # Reference SQL (DuckDB) over views named like the tables.
 FIRST_VIEW_COHORTS_SQL = """
 SELECT user_id, min(event_date) AS cohort_date FROM movie_events

@@ -14,7 +14,7 @@ from watchmetrics.operators.alerts import RULES, rule_holds
 from watchmetrics.operators.quantiles import exact_quantiles, le_number, quantiles_from_buckets
 from watchmetrics.operators.requests import error_ratio, instrumented_requests
 from watchmetrics.operators.series import (
-    SERIES, clean_samples, counter_windows, histogram_quantile, instant_range, latest_per_instant,
+    SERIES, counter_windows, histogram_quantile, instant_range, latest_per_instant,
 )
 
 # Dashboard thresholds: (yellow from, red from) per metric.

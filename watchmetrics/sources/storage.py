@@ -16,7 +16,6 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -49,6 +48,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/watchmetrics/{label}-{uuid.uuid4().hex}"
 
 
+def target_partitions(df: DataFrame) -> int:
+    """A partition count that grows with the data: the larger of the session's
+    shuffle partitions and ``df``'s own partitions (for a scan, one per file
+    split of ``spark.sql.files.maxPartitionBytes``)."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -91,14 +98,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
     no row for them (they end up empty); ``present`` may pass the values ``df``
     is known to hold, which saves a scan.
     """
+    if replace is not None and present is None:
+        present = {r[0] for r in df.select(partition_col).distinct().collect()}
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .option("compression", compression).partitionBy(partition_col).parquet(path)
     if replace is None:
         return
-    replace = set(replace)
-    if present is None:
-        present = {r[0] for r in df.select(partition_col).distinct().collect()}
-    empty = replace - set(present)
+    empty = set(replace) - set(present)
     if empty:
         clear_partitions(df.sparkSession, path, partition_col, empty, df.schema)
 
@@ -109,12 +115,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def distinct_values(df: DataFrame, col: str) -> list:
-    """The distinct values of a low-cardinality column such as a date, as a list."""
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
-def lit_date_list(values: Iterable) -> list:
-    return [F.lit(v) for v in values]
