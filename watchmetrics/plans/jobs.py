@@ -28,7 +28,7 @@ from watchmetrics.plans import daily
 from watchmetrics.sources import event_store as io
 from watchmetrics.sources import metric_store as ms
 from watchmetrics.sources import synthetic
-from watchmetrics.sources.storage import fresh_dir
+from watchmetrics.sources.storage import fresh_dir, stage
 from watchmetrics.sources.tables import read_table
 from watchmetrics.schemas import ALERT_EVALS, EVENT_AVRO_SCHEMA, STORED_EVENT
 from watchmetrics.streaming import alerts as st_alerts
@@ -230,7 +230,7 @@ def _bad_clock_ids(events: DataFrame) -> DataFrame:
 def delete_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Delete, by id, the events whose client clock lies before 2001."""
     path = _landed_copy(spark, root, "delete")
-    ids = [r[0] for r in _bad_clock_ids(io.read_events(spark, path)).collect()]
+    ids = stage(_bad_clock_ids(io.read_events(spark, path)))
     return io.delete_events(spark, path, ids)
 
 
@@ -246,7 +246,7 @@ def erase_user_data_job(spark: SparkSession, root: str) -> DataFrame:
     io.land_events(_events(spark, root), path)
     reg_path = work + "/user_first_event"
     read_table(spark, root, "user_registry").write.parquet(reg_path)
-    users = [r[0] for r in _malformed_user_ids(io.read_events(spark, path)).collect()]
+    users = stage(_malformed_user_ids(io.read_events(spark, path)))
     return io.erase_users(spark, path, reg_path, users)
 
 
