@@ -89,17 +89,21 @@ def store_metric_tables(store: MetricStore, metrics: dict[str, DataFrame], days:
 
 def run_days(spark: SparkSession, store: MetricStore, events: DataFrame, days, computed_at=None,
              top_n: int = 10, export: bool = True, dedup_all: bool = True,
-             cohorts: DataFrame | None = None) -> DataFrame:
-    """Compute and store the metrics of ``days``; return their mart rows after the run."""
+             cohorts: DataFrame | None = None, update_registry: bool = True) -> DataFrame:
+    """Compute and store the metrics of ``days``; return their mart rows after the run.
+
+    ``update_registry=False`` leaves the stored first-view registry alone, for
+    callers that keep first views themselves (the metric stream)."""
     days = sorted({as_date(d) for d in days})
     computed_at = computed_at or dt.datetime.now(dt.timezone.utc)
     metrics = compute_metrics(events, days, top_n, dedup_all, cohorts)
     store_metric_tables(store, metrics, days, computed_at)
 
-    starters = dedup_events(restrict_days(events, days), needed=["event_type"]) if dedup_all else events
-    registry = register_new_users(starters, read_registry(spark, store.registry), days) \
-        .withColumn("computed_at", F.lit(computed_at).cast("timestamp"))
-    store_registry(registry, store.registry)
+    if update_registry:
+        starters = dedup_events(restrict_days(events, days), needed=["event_type"]) if dedup_all else events
+        registry = register_new_users(starters, read_registry(spark, store.registry), days) \
+            .withColumn("computed_at", F.lit(computed_at).cast("timestamp"))
+        store_registry(registry, store.registry)
 
     retention_of_days = metrics["agg_retention"].where(F.col("cohort_date").isin(days))
     summary = summary_from_metrics(metrics["agg_dau"], metrics["agg_avg_watch_time"], metrics["agg_conversion"],
