@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from watchmetrics.operators.alerts import RULES, Rule, rule_hold_seconds, rule_holds
 from watchmetrics.schemas import ALERT_LABELS
+from watchmetrics.functions.time import utc_date
 from watchmetrics.sources.storage import overwrite_partitions, path_exists, stage
 from watchmetrics.streaming.events import run_to_end
 
@@ -58,13 +59,15 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def _merge_episodes(batch: DataFrame, table: str) -> None:
-    """Upsert emitted episode versions by (label set, active_at), newest version winning."""
+    """Upsert emitted episode versions by (label set, active_at), newest version
+    winning. Episodes are stored by the UTC day they became active, so a batch
+    rewrites only the days of the episodes it changed."""
     spark = batch.sparkSession
-    rows = batch.withColumn("_part", F.col("alertname"))
+    rows = stage(batch).withColumn("_part", utc_date(F.col("active_at")))
     keys = [*ALERT_LABELS, "active_at"]
     if path_exists(spark, table):
-        names = [r[0] for r in rows.select("_part").distinct().collect()]
-        old = spark.read.parquet(table).where(F.col("_part").isin(names))
+        days = [r[0] for r in rows.select("_part").distinct().collect()]
+        old = spark.read.parquet(table).where(F.col("_part").isin(days))
         rows = old.unionByName(rows)
     others = ["fired_at", "resolved_at", "version"]
     best = rows.groupBy(*keys, "_part").agg(F.max(F.struct("version", *others[:2])).alias("_b"))
