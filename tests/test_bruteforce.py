@@ -193,3 +193,47 @@ def test_events_published_match_python(spark, folder):
     got = {(int(r["window_start"].timestamp()), r["event_type"]): r["events"]
            for r in ingest.events_published(msgs).collect()}
     assert got == want
+
+
+def python_wire(row):
+    """Expected typed wire fields of a valid message, by the rules in plain Python."""
+    doc = json.loads(row["payload"])
+    if "timestamp" in doc:
+        ts = integral(doc["timestamp"])
+    else:
+        b = row["broker_ts"]
+        ts = (int(b.timestamp()) * 1_000_000 + b.microsecond) // 1000
+    prog = doc.get("progress_seconds")
+    return {
+        "event_id": doc["event_id"] if "event_id" in doc else None,
+        "user_id": doc["user_id"], "movie_id": doc["movie_id"], "event_type": doc["event_type"],
+        "timestamp": ts, "device_type": doc["device_type"], "session_id": doc["session_id"],
+        "progress_seconds": None if prog is None else integral(prog),
+    }
+
+
+def test_fill_defaults_and_normalize_match_python(spark, folder):
+    import datetime as dt
+    msgs = read_table(spark, folder, "event_messages")
+    rows = msgs.collect()
+    want = {}
+    for r in rows:
+        if python_errors(r["payload"]):
+            continue
+        w = python_wire(r)
+        want[(r["topic"], r["kafka_partition"], r["kafka_offset"])] = w
+    got = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r.asDict()
+           for r in ingest.fill_event_defaults(msgs).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        for f in ("user_id", "movie_id", "event_type", "timestamp", "device_type", "session_id", "progress_seconds"):
+            assert g[f] == w[f], (k, f, g[f], w[f])
+        assert g["id_filled"] == (w["event_id"] is None)
+        assert g["event_id"] == (w["event_id"] if w["event_id"] is not None else f"msg:{k[0]}:{k[1]}:{k[2]}")
+    norm = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r for r in ingest.normalize_events(msgs).collect()}
+    for k, w in want.items():
+        seconds = w["timestamp"] // 1000
+        expected_ts = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
+        assert norm[k]["event_ts"].replace(tzinfo=None) == expected_ts, k
+        assert norm[k]["event_date"] == expected_ts.date(), k
