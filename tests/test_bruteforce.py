@@ -237,3 +237,27 @@ def test_fill_defaults_and_normalize_match_python(spark, folder):
         expected_ts = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
         assert norm[k]["event_ts"].replace(tzinfo=None) == expected_ts, k
         assert norm[k]["event_date"] == expected_ts.date(), k
+
+
+def test_ingest_stream_matches_python(spark, folder, workdir):
+    from watchmetrics.streaming import events as st
+    msgs = read_table(spark, folder, "event_messages")
+    want = {}
+    for r in msgs.collect():
+        if python_errors(r["payload"]):
+            continue
+        w = python_wire(r)
+        eid = w["event_id"] if w["event_id"] is not None else f"msg:{r['topic']}:{r['kafka_partition']}:{r['kafka_offset']}"
+        day = (__import__("datetime").datetime(1970, 1, 1)
+               + __import__("datetime").timedelta(seconds=w["timestamp"] // 1000)).date()
+        key = (day, w["user_id"], eid)
+        pos = (r["broker_ts"], r["kafka_partition"], r["kafka_offset"])
+        if key not in want or pos > want[key][0]:
+            want[key] = (pos, (w["movie_id"], w["event_type"], w["device_type"], w["session_id"],
+                               w["progress_seconds"]))
+    src = os.path.join(folder, "event_messages.parquet")
+    out = st.ingest_stream(st.message_stream(spark, src), f"{workdir}/ev", f"{workdir}/q", f"{workdir}/ck")
+    got = {(r["event_date"], r["user_id"], r["event_id"]):
+           (r["movie_id"], r["event_type"], r["device_type"], r["session_id"], r["progress_seconds"])
+           for r in out.collect()}
+    assert got == {k: v for k, (_, v) in want.items()}
