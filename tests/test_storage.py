@@ -120,3 +120,16 @@ def test_daily_run_from_a_complete_registry_matches_the_history_scan(spark, work
     y = {(r["metric_name"], r["metric_value"])
          for r in daily.run_daily(spark, b, ev, D2, stamp, registry_complete=True).collect()}
     assert x == y
+
+
+def test_daily_run_on_real_tables_equals_summary_of_deduplicated_events(spark, data_dir, workdir):
+    import json
+    from watchmetrics.operators import events as ev_ops
+    from watchmetrics.sources.tables import read_table
+    events = read_table(spark, os.path.join(data_dir, "sf0.01"), "movie_events")
+    day = dt.date(2026, 3, 15)
+    out = daily.run_daily(spark, ms.MetricStore(workdir), events, day)
+    got = {(r["metric_name"], json.dumps(json.loads(r["metric_value"]), sort_keys=True)) for r in out.collect()}
+    expected = mart.metrics_long(mart.daily_summary(ev_ops.dedup_events(events), [day]))
+    want = {(r["metric_name"], json.dumps(json.loads(r["metric_value"]), sort_keys=True)) for r in expected.collect()}
+    assert got == want
