@@ -82,9 +82,18 @@ def store_metric_tables(store: MetricStore, metrics: dict[str, DataFrame], days:
                         computed_at: dt.datetime) -> None:
     """Replace ``days`` (and, for retention, their refreshed cohorts) in the six tables."""
     cohort_days = sorted({d - dt.timedelta(days=k) for d in days for k in range(RETENTION_HORIZON + 1)})
+    # The days each table holds, learned in one small job over the staged results.
+    held = None
+    for name, day_col in METRIC_TABLES.items():
+        part = metrics[name].select(F.lit(name).alias("_t"), F.col(day_col).alias("_d")).distinct()
+        held = part if held is None else held.unionByName(part)
+    present = {}
+    for r in held.collect():
+        present.setdefault(r["_t"], set()).add(r["_d"])
     for name, day_col in METRIC_TABLES.items():
         replace = cohort_days if name == "agg_retention" else days
-        write_metric_table(metrics[name], store.table(name), day_col, replace, computed_at)
+        write_metric_table(metrics[name], store.table(name), day_col, replace, computed_at,
+                           present=present.get(name, set()))
 
 
 def run_days(spark: SparkSession, store: MetricStore, events: DataFrame, days, computed_at=None,

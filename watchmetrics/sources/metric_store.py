@@ -57,11 +57,13 @@ class MetricStore:
 
 
 def write_metric_table(df: DataFrame, path: str, day_col: str, days: Iterable,
-                       computed_at: dt.datetime) -> None:
-    """Replace the listed days of one metric table with ``df`` (stamped ``computed_at``)."""
+                       computed_at: dt.datetime, present: Iterable | None = None) -> None:
+    """Replace the listed days of one metric table with ``df`` (stamped ``computed_at``).
+
+    ``present``, the days ``df`` holds, saves a pass over ``df`` when known."""
     rows = df.withColumn("computed_at", F.lit(computed_at).cast("timestamp"))
     rows = rows.repartition(day_col)
-    overwrite_partitions(rows, path, day_col, replace=days)
+    overwrite_partitions(rows, path, day_col, replace=days, present=present)
 
 
 def read_metric_table(spark: SparkSession, path: str) -> DataFrame:
