@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmetrics.llm.tables import stored
+
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -155,3 +157,10 @@ def judge(measured: DataFrame, measures: str, language: str) -> DataFrame:
                           & (F.floor(F.log2(m["n_words"])) == F.col("band_length")), "left")
             .withColumns({"base_failed": base_failed(m), "kept": ~base_failed(m) & F.coalesce(inside, F.lit(False))})
             .drop(*bands.columns))
+
+
+def good_texts(docs: DataFrame, model: bytes, text_col: str = "text", language_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text is kept, with all their columns."""
+    measured = stored(docs.select(F.struct("*").alias("row"), F.col(language_col).alias("language"),
+                                  text_measures(F.col(text_col), model).alias("measures")), "measured-texts")
+    return judge(measured, "measures", "language").filter("kept").select("row.*")
