@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmetrics.llm.tables import stored
+from watchmetrics.sources.storage import stage
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -116,7 +116,7 @@ def text_measures(text: Column, model: bytes) -> Column:
             yield pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, MEASURES)],
                                              fields=list(MEASURES))
 
-    return measures(text)
+    return measures.asNondeterministic()(text)  # else a filter on the measures would compute them again
 
 
 def base_failed(m: Column) -> Column:
@@ -144,23 +144,28 @@ def fertility_bands(measured: DataFrame, measures: str, language: str) -> DataFr
     return groups.select("band_language", "band_length", *bounds)
 
 
-def judge(measured: DataFrame, measures: str, language: str) -> DataFrame:
+def judge(measured: DataFrame, bands: DataFrame, measures: str, language: str) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to texts whose measures are in the struct column ``measures``.
 
-    ``measured`` is read twice and should be a stored table.
+    ``bands`` has one row per language and doubling of length, at most about 40 per
+    language, and goes to every task.
     """
     m = F.col(measures)
-    bands = fertility_bands(measured, measures, language)
     within = [m[c].between(F.col(f"{c}_low"), F.col(f"{c}_high")) for c in LEAST_SPREAD]
     inside = within[0] & within[1] & within[2]
-    return (measured.join(bands, (F.coalesce(F.col(language), F.lit("und")) == F.col("band_language"))
+    return (measured.join(F.broadcast(bands), (F.coalesce(F.col(language), F.lit("und")) == F.col("band_language"))
                           & (F.floor(F.log2(m["n_words"])) == F.col("band_length")), "left")
             .withColumns({"base_failed": base_failed(m), "kept": ~base_failed(m) & F.coalesce(inside, F.lit(False))})
             .drop(*bands.columns))
 
 
 def good_texts(docs: DataFrame, model: bytes, text_col: str = "text", language_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is kept, with all their columns."""
-    measured = stored(docs.select(F.struct("*").alias("row"), F.col(language_col).alias("language"),
-                                  text_measures(F.col(text_col), model).alias("measures")), "measured-texts")
-    return judge(measured, "measures", "language").filter("kept").select("row.*")
+    """The rows of ``docs`` whose text is kept, with all their columns.
+
+    Texts are measured once for the bands and once for the verdict, which is cheaper
+    than storing or shuffling them.
+    """
+    measured = docs.select(F.struct("*").alias("row"), F.col(language_col).alias("language"),
+                           text_measures(F.col(text_col), model).alias("measures"))
+    bands = stage(fertility_bands(measured, "measures", "language"))
+    return judge(measured, bands, "measures", "language").filter("kept").select("row.*")

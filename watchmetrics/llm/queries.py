@@ -39,7 +39,8 @@ def text_quality_rules(spark: SparkSession, root: str, tokenizer_dir: str | None
     model = vocabulary("piece_bpe_32k.model", tokenizer_dir).read_bytes()
     measured = stored(table(spark, root, "documents").select(
         "doc_id", "lang", quality_rules.text_measures(F.col("text"), model).alias("m")), "text-measures")
-    return quality_rules.judge(measured, "m", "lang").select(
+    bands = quality_rules.fertility_bands(measured, "m", "lang")
+    return quality_rules.judge(measured, bands, "m", "lang").select(
         "doc_id", *[F.col(f"m.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept", "m.chars_per_token", "m.byte_share", "m.entropy")
 

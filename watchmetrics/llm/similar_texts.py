@@ -9,7 +9,7 @@ n-grams reaches a percentage. The join is exact and never lists all pairs:
    linked differ in few n-grams, so at least one of the first parts is equal in
    both. Nodes meet where the digest of a part is equal. A passage that many
    documents share fills few parts alone, so it brings few of them together.
-3. Nodes that meet are compared by how many n-grams they have in each of 128
+3. Nodes that meet are compared by how many n-grams they have in each of a fixed number of
    cells, which bounds their overlap from above. What remains forms clusters.
 4. In a cluster, similar nodes form groups, each with the union of its n-grams.
    A node's overlap with the union bounds its overlap with every member; only
@@ -38,7 +38,8 @@ from xxhash import xxh3_64_intdigest
 from watchmetrics.llm.components import connected_components
 from watchmetrics.sources.storage import fresh_dir
 
-CELLS = 128
+#: Cells in which the n-grams of a set are counted, for sets up to LARGE and beyond; more cells bound large sets better.
+CELLS, MANY_CELLS, LARGE = 128, 512, 2_048
 #: Nodes at one meeting point, and n-grams of one cluster, that are compared in one piece.
 BLOCK_NODES = 4_000
 BLOCK_NGRAMS = 4_000_000
@@ -101,7 +102,8 @@ def part_digests(grams: np.ndarray, percent: int) -> np.ndarray:
 
 def cell_counts(grams: np.ndarray) -> bytes:
     """How many n-grams fall into each cell, at most 255 each."""
-    return np.minimum(np.bincount((grams & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+    cells = CELLS if len(grams) <= LARGE else MANY_CELLS
+    return np.minimum(np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells), 255).astype(np.uint8).tobytes()
 
 
 def ngram_sketch(text: Column, words: int, percent: int) -> Column:
@@ -158,13 +160,23 @@ class Forest:
             self.up[max(x, y)] = min(x, y)
 
 
-def near_by_cells(group: np.ndarray, n: np.ndarray, cells: np.ndarray, percent: int) -> np.ndarray:
+def folded(cells: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in ``width`` cells for each set, and whether any of its cells was full."""
+    counts, full = np.zeros((len(cells), width), np.uint16), np.zeros(len(cells), bool)
+    sizes = np.fromiter(map(len, cells), np.int64, len(cells))
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        own = np.frombuffer(b"".join([cells[i] for i in at]), np.uint8).reshape(len(at), -1, width)
+        counts[at], full[at] = own.sum(1), own.max((1, 2)) == 255
+    return counts, full
+
+
+def near_by_cells(group: np.ndarray, n: np.ndarray, cells: np.ndarray, full: np.ndarray, percent: int) -> np.ndarray:
     """For rows sorted by group and size: the first row of each row's cluster within its group.
 
     Rows belong together if their cells allow the needed overlap; full cells always do.
     """
     forest, at, step = Forest(len(n)), np.arange(len(n)), 0
-    full = cells.max(1, initial=0) == 255
     while len(at):
         step += 1
         at = at[at + step < len(n)]
@@ -259,19 +271,23 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, id_col: str
         for table in whole_groups(batches, keys):
             starts = group_starts(table, keys)
             group = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, table.num_rows]))
-            cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, CELLS)
-            first = near_by_cells(group, table["n"].to_numpy(), cells, percent)
-            node, inside = table["node"].to_numpy(), first != np.arange(len(first))
-            yield pa.RecordBatch.from_arrays([pa.array(node[inside]), pa.array(node[first[inside]])], ["a", "b"])
+            cells, n, node = table["cells"].to_pylist(), table["n"].to_numpy(), table["node"].to_numpy()
+            width = np.minimum.reduceat(np.fromiter(map(len, cells), np.int64, len(cells)), starts)[group]
+            for w in np.unique(width):
+                at = np.flatnonzero(width == w)
+                first = near_by_cells(group[at], n[at], *folded([cells[i] for i in at], w), percent)
+                inside = first != np.arange(len(first))
+                yield pa.RecordBatch.from_arrays([pa.array(node[at[inside]]), pa.array(node[at[first[inside]]])], ["a", "b"])
 
     near = (meeting.select(*keys, "n", "node", "cells").repartition(*keys).sortWithinPartitions(*keys, "n")
             .mapInArrow(clusters, "a long, b long"))
     clustered = connected_components(near).withColumnRenamed("component", "cluster")
 
-    sets = (texts.join(clustered, texts["doc"] == clustered["node"])
-            .dropDuplicates(["node"]).select("cluster", "node", ngram_hashes(F.col("body"), words).alias("grams")))
-    weighed = clustered.join(nodes.select("node", "n"), "node").groupBy("cluster").agg(F.sum("n").alias("weight"))
-    blocks = in_blocks(sets.join(weighed, "cluster"), F.col("weight"), BLOCK_NGRAMS, "node")
+    sized = clustered.join(nodes.select("node", "n"), "node")
+    weighed = sized.select("node", "cluster").join(sized.groupBy("cluster").agg(F.sum("n").alias("weight")), "cluster")
+    sets = (texts.join(weighed, texts["doc"] == weighed["node"])
+            .select("cluster", "node", "weight", ngram_hashes(F.col("body"), words).alias("grams")))
+    blocks = in_blocks(sets, F.col("weight"), BLOCK_NGRAMS, "node")
     pair = ["cluster", "block_a", "block_b"]
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
