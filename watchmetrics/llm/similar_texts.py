@@ -309,7 +309,10 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, id_col: str
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the least id of every component, with all its columns; rows of one id count as one."""
-    components = near_duplicate_components(spark, docs, id_col, text_col, words, percent)
-    first = components.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first_of_group")).distinct()
-    return (docs.join(first, docs[id_col].eqNullSafe(first["first_of_group"]), "left_semi").dropDuplicates([id_col]))
+    """The document with the least id of every component, with all its columns.
+
+    Rows of one id count as one; rows without an id all stay.
+    """
+    own = F.col(id_col)
+    first = near_duplicate_components(spark, docs, id_col, text_col, words, percent).filter(own == F.col("component_id"))
+    return docs.join(first.select(id_col), id_col, "left_semi").dropDuplicates([id_col]).unionAll(docs.filter(own.isNull()))
