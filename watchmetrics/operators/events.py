@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from watchmetrics.functions.time import as_date
 from watchmetrics.schemas import EVENT_KEY, EVENT_TYPES, STORED_EVENT_COLUMNS, VIEW_TYPES
 
-# Up to this many ids, a lookup is an IN list that Parquet can push down;
-# longer lists become a semi join against a DataFrame of ids.
-_INLINE_IDS = 2000
-
 
 def latest_by_key(df: DataFrame, keys: Sequence[str] = EVENT_KEY,
                   version: str = "inserted_at") -> DataFrame:
@@ -79,21 +75,14 @@ def mask_progress(events: DataFrame) -> DataFrame:
 def match_ids(df: DataFrame, column: str, ids, keep: bool = True) -> DataFrame:
     """Rows whose ``column`` equals one of ``ids`` exactly (``keep``), or the others.
 
-    ``ids`` is a Python collection or a one-column DataFrame. A short list is an
-    IN predicate pushed to the scan; a long list or a DataFrame becomes a semi
+    ``ids`` is a Python collection or a one-column DataFrame. Either becomes a semi
     (or anti) join, which Spark broadcasts only when the id side is small.
     """
     how = "left_semi" if keep else "left_anti"
-    if isinstance(ids, DataFrame):
-        id_df = ids.select(F.col(ids.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-        return df.join(id_df, on=column, how=how)
-    values = sorted({v for v in ids if v is not None})
-    if len(values) <= _INLINE_IDS:
-        pred = F.col(column).isin(values) if values else F.lit(False)
-        return df.where(pred if keep else ~pred | F.col(column).isNull())
-    spark = df.sparkSession
-    id_df = spark.createDataFrame([(v,) for v in values], f"{column} string")
-    return df.join(F.broadcast(id_df) if len(values) <= 200_000 else id_df, on=column, how=how)
+    if not isinstance(ids, DataFrame):
+        ids = df.sparkSession.createDataFrame([(v,) for v in ids], f"{column} string")
+    id_df = ids.select(F.col(ids.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
+    return df.join(id_df, on=column, how=how)
 
 
 def lookup_events(events: DataFrame, ids) -> DataFrame:

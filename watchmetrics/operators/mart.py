@@ -115,7 +115,7 @@ def daily_metrics_wide(mart: DataFrame) -> DataFrame:
     """One row per mart day with DAU, average watch time and conversion pivoted out
     of their JSON values, and the latest computation time of any of the day's rows."""
     def pick(name):
-        v = F.get_json_object(F.col("metric_value"), "$.value").cast("double")
+        v = F.get_json_object(F.col("metric_value"), "$.value").try_cast("double")
         return F.max(F.when(F.col("metric_name") == name, v)).alias(name)
     return mart.groupBy("metric_date").agg(
         pick("dau"), pick("avg_watch_seconds"), pick("conversion_rate"),

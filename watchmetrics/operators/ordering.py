@@ -24,7 +24,7 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column | st
     """
     group = list(group)
     order = [F.col(o) if isinstance(o, str) else o for o in order]
-    parts = partitions or target_partitions(df)
+    parts = partitions or target_partitions(df.sparkSession)
     placed = stage(df.repartitionByRange(parts, *[F.col(g) for g in group], *order)
                    .withColumn("_pid", F.spark_partition_id()))
     counts = placed.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))

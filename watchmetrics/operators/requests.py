@@ -180,6 +180,18 @@ def availability(log: DataFrame, window="5 minutes") -> DataFrame:
     return e.select("window_start", "cluster", "job", (F.lit(1.0) - F.col("error_ratio")).alias("availability"))
 
 
+#: Steps between the ranks that the approximate report keeps per group.
+RANKS = 1_000
+
+
+def _between_ranks(ranked: Column, n: Column, q: float) -> Column:
+    """The ``q`` quantile of ``n`` values, interpolated between its two neighbours, from values at even ranks."""
+    position = q * (n - 1)
+    at = lambda k: F.element_at(ranked, F.round((k + 0.5) / n * RANKS).cast("int") + 1)
+    low, high = at(F.floor(position)), at(F.ceil(position))
+    return low + (high - low) * (position - F.floor(position))
+
+
 def _report(log: DataFrame, exact: bool, by=("job", "method", "endpoint"), accuracy: int = 10_000) -> DataFrame:
     by = list(by)
     r = log.select("request_id", "ts", *by, "status", "duration_s").dropDuplicates(["request_id"])
@@ -190,7 +202,7 @@ def _report(log: DataFrame, exact: bool, by=("job", "method", "endpoint"), accur
         F.min("ts").alias("_first"), F.max("ts").alias("_last"),
         F.count_if(failed).alias("_failed"),
         F.avg("ms").alias("avg_ms"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms"),
-        *([] if exact else [F.percentile_approx("ms", [0.5, 0.9, 0.95], accuracy).alias("_pq")]),
+        *([] if exact else [F.percentile_approx("ms", [i / RANKS for i in range(RANKS + 1)], accuracy).alias("_pq")]),
     )
     span = seconds_between(F.col("_first"), F.col("_last"))
     base = base.withColumn("rate_per_s", F.when(span > 0, F.col("requests") / span)) \
@@ -201,8 +213,8 @@ def _report(log: DataFrame, exact: bool, by=("job", "method", "endpoint"), accur
                                     for v, n in ((0.5, "med_ms"), (0.9, "p90_ms"), (0.95, "p95_ms"))])
         base = base.join(wide, by, "left")
     else:
-        base = base.withColumn("med_ms", F.col("_pq")[0]).withColumn("p90_ms", F.col("_pq")[1]) \
-            .withColumn("p95_ms", F.col("_pq")[2])
+        base = base.withColumns({n: _between_ranks(F.col("_pq"), F.col("requests"), q)
+                                 for q, n in ((0.5, "med_ms"), (0.9, "p90_ms"), (0.95, "p95_ms"))})
     passed = (F.coalesce(F.col("p95_ms") < LOAD_TEST_P95_MS, F.lit(False))
               & (F.col("failure_rate") < LOAD_TEST_MAX_FAILURE_RATE)
               & F.coalesce(F.col("rate_per_s") > LOAD_TEST_MIN_RATE, F.lit(False)))
@@ -217,8 +229,8 @@ def load_test_report(log: DataFrame) -> DataFrame:
 
 
 def latency_summary_approx(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The load-test report with percentiles from a bounded-memory sketch
-    (``percentile_approx``; rank error about 1/accuracy)."""
+    """The load-test report with percentiles interpolated between values at even
+    ranks of a bounded-memory sketch (rank error about 1/1000)."""
     return _report(log, exact=False, accuracy=accuracy)
 
 

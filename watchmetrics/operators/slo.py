@@ -124,10 +124,9 @@ def sli_gate(samples: DataFrame, at: dt.datetime | None = None, window_s: int =
     err = err.select("cluster", F.when(F.col("_t") > 0, F.coalesce(F.col("_e"), F.lit(0.0)) / F.col("_t"))
                      .otherwise(F.lit(0.0)).alias("err"))
     visible = _window_before(samples, at, window_s, closed_right=True)
-    latest = clean_or_nan(visible).groupBy(*SERIES).agg(F.max(F.struct("ts", "value")).alias("_l")) \
+    latest = clean_or_nan(visible.where(~F.isnan("value"))).groupBy(*SERIES).agg(F.max(F.struct("ts", "value")).alias("_l")) \
         .select(*SERIES, F.col("_l.value").alias("value"))
-    lag = latest.where((F.col("name") == "kafka_consumergroup_lag") & (F.col("consumergroup") == SLI_LAG_GROUP)
-                       & ~F.isnan("value")) \
+    lag = latest.where((F.col("name") == "kafka_consumergroup_lag") & (F.col("consumergroup") == SLI_LAG_GROUP)) \
         .groupBy("cluster").agg(F.sum("value").alias("_lag"))
     up = latest.where((F.col("name") == "up") & (F.col("job") == "producer")).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("value") != 1.0).alias("_bad"))

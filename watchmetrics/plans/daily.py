@@ -142,7 +142,7 @@ def run_daily(spark: SparkSession, store: MetricStore, events: DataFrame, day=No
     cohorts = None
     if registry_complete:
         reg = read_registry(spark, store.registry)
-        fresh = register_new_users(events, reg, [day])
+        fresh = register_new_users(dedup_events(events, ["event_type"]), reg, [day])
         cohorts = fresh
     return run_days(spark, store, events, [day], computed_at, cohorts=cohorts)
 

@@ -48,12 +48,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/watchmetrics/{label}-{uuid.uuid4().hex}"
 
 
-def target_partitions(df: DataFrame) -> int:
-    """A partition count that grows with the data: the larger of the session's
-    shuffle partitions and ``df``'s own partitions (for a scan, one per file
-    split of ``spark.sql.files.maxPartitionBytes``)."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+def target_partitions(spark: SparkSession) -> int:
+    """The number of partitions to deal rows into: the session's shuffle partitions.
+
+    Counting a DataFrame's own partitions would run its shuffles under adaptive execution.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stage(df: DataFrame) -> DataFrame:

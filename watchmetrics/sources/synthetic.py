@@ -21,6 +21,12 @@ def _draw(seed: int, salt: str, k: int) -> Column:
     return F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(salt)), F.lit(k))
 
 
+def _numbered(prefix: str, number: Column, width: int) -> Column:
+    """A name with a number of at least ``width`` digits; longer numbers stay whole."""
+    digits = number.cast("string")
+    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0")))
+
+
 def synthetic_events(spark: SparkSession, n: int = 120_000, users: int = 400, movies: int = 50, days: int = 8,
                      last_day=None, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` uniform events in the stored-event schema over ``days`` days ending at
@@ -34,8 +40,8 @@ def synthetic_events(spark: SparkSession, n: int = 120_000, users: int = 400, mo
     ts_s = F.lit(first_second) + _draw(seed, "day", days) * 86400 + _draw(seed, "second", 86400)
     df = ids.select(
         F.concat_ws("-", F.lit("ev"), F.lit(str(seed)), F.col("id").cast("string")).alias("event_id"),
-        F.concat(F.lit("user_"), F.lpad(_draw(seed, "user", users).cast("string"), 4, "0")).alias("user_id"),
-        F.concat(F.lit("movie_"), F.lpad(_draw(seed, "movie", movies).cast("string"), 3, "0")).alias("movie_id"),
+        _numbered("user_", _draw(seed, "user", users), 4).alias("user_id"),
+        _numbered("movie_", _draw(seed, "movie", movies), 3).alias("movie_id"),
         F.element_at(types, (_draw(seed, "type", len(EVENT_TYPES)) + 1).cast("int")).alias("event_type"),
         F.timestamp_seconds(ts_s).alias("event_ts"),
         F.element_at(devices, (_draw(seed, "device", len(DEVICE_TYPES)) + 1).cast("int")).alias("device_type"),
