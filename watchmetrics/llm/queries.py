@@ -74,8 +74,7 @@ def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per document: whether it was held out from training, its toxicity, and the sentences that cause it."""
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
-    model = toxicity.train(toxicity.training_sample(
-        docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").filter(~held_out), "doc_id"), "text", "toxic", "doc_id"))
+    model = toxicity.train(toxicity.training_sample(docs, labels.filter(~held_out), "text", "toxic", "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("r"))
     return scored.select("doc_id", "held_out", "r.score", (F.col("r.score") >= 0.5).cast("int").alias("predicted"), "r.sentences")
 

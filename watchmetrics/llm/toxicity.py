@@ -43,11 +43,16 @@ def sentences(text: str) -> list[tuple[int, int, set[str]]]:
     return found
 
 
-def training_sample(labelled: DataFrame, text_col: str, label_col: str, id_col: str, size: int = SAMPLE) -> list[tuple[str, int]]:
-    """At most ``size`` documents of each label, picked by a hash of their id."""
-    return [(r[0], label) for label in (0, 1)
-            for r in labelled.filter((F.col(label_col) == label) & F.col(text_col).isNotNull())
-            .orderBy(F.xxhash64(id_col), id_col).limit(size).select(text_col).collect()]
+def training_sample(docs: DataFrame, labels: DataFrame, text_col: str, label_col: str, id_col: str,
+                    size: int = SAMPLE) -> list[tuple[str, int]]:
+    """At most ``size`` documents of each label, picked by a hash of their id.
+
+    The picked ids go to every task, so that no text is shuffled.
+    """
+    picked = [labels.filter(F.col(label_col) == label).select(id_col, label_col).orderBy(F.xxhash64(id_col), id_col).limit(size)
+              for label in (0, 1)]
+    rows = docs.select(id_col, text_col).dropna().join(F.broadcast(picked[0].unionAll(picked[1])), id_col).collect()
+    return [(r[text_col], r[label_col]) for r in sorted(rows, key=lambda r: (r[id_col], r[text_col]))]
 
 
 def train(sample: list[tuple[str, int]], turns: int = 500, rate: float = 1.0, decay: float = 1e-5) -> tuple[float, dict[str, float]]:
