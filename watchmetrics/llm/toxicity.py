@@ -55,8 +55,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, text_col: str, label_col
     return [(r[text_col], r[label_col]) for r in sorted(rows, key=lambda r: (r[id_col], r[text_col]))]
 
 
-def train(sample: list[tuple[str, int]], turns: int = 500, rate: float = 1.0, decay: float = 1e-5) -> tuple[float, dict[str, float]]:
-    """Bias and word weights of the sentence model, by gradient ascent on the documents' likelihood."""
+def train(sample: list[tuple[str, int]], turns: int = 300, rate: float = 1.0, penalty: float = 2e-4) -> tuple[float, dict[str, float]]:
+    """Bias and word weights of the sentence model, by gradient ascent on the documents' likelihood.
+
+    The penalty on absolute weights leaves most words at zero, so that harmless
+    words beside a single insult do not outweigh it.
+    """
     docs = [[words for _, _, words in sentences(text)] for text, _ in sample]
     seen = Counter(w for d in docs for w in set().union(*d))
     code = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= LEAST_DOCS))}
@@ -68,15 +72,17 @@ def train(sample: list[tuple[str, int]], turns: int = 500, rate: float = 1.0, de
     sentence = np.repeat(np.arange(len(found)), [len(f) for f in found])
     word = np.fromiter((w for f in found for w in f), np.int64, len(sentence))
     weights, bias, squares, bias_square = np.zeros(len(code)), -4.0, np.full(len(code), START), 1e-8
-    balance = np.where(label == 1, len(label) / (2 * label.sum()), len(label) / (2 * (1 - label).sum()))
+    # The rarer label counts more, but by the root of its rarity, since false alarms fall on many clean texts.
+    balance = np.sqrt(np.where(label == 1, len(label) / (2 * label.sum()), len(label) / (2 * (1 - label).sum())))
     for _ in range(turns):
         p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(sentence, weights[word], len(found)), -30, 30)))
         none = np.exp(np.bincount(doc_of, np.log1p(-p + 1e-12), len(docs)))
         pull = balance * np.where(label == 1, none / np.maximum(1 - none, 1e-6), -1.0)
         gradient = pull[doc_of] * p / len(docs)
-        step = np.bincount(word, gradient[sentence], len(code)) - decay * weights
+        step = np.bincount(word, gradient[sentence], len(code))
         squares += step ** 2
         weights += rate * step / np.sqrt(squares)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * penalty / np.sqrt(squares), 0.0)
         bias_square += gradient.sum() ** 2
         bias += rate * gradient.sum() / np.sqrt(bias_square)
     return float(bias), {w: float(weights[i]) for w, i in code.items() if abs(weights[i]) > 0.01}
