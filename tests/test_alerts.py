@@ -66,6 +66,36 @@ def test_alert_stream_equals_batch_across_batches_and_restart(spark, workdir):
     assert naive(episodes_of(again)) == batch
 
 
+def stream_in_batches(spark, workdir, batches):
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ALERT_EVALS).coalesce(1).write.parquet(f"{workdir}/evals/part={i}")
+        out = alert_stream(read_stream(spark, f"{workdir}/evals", ALERT_EVALS), f"{workdir}/episodes", f"{workdir}/ckpt")
+    return out
+
+
+def test_alert_stream_revises_an_instant_split_between_batches(spark, workdir):
+    # At 60 s the alert would fire, at 90 s a new one would begin; later rows of both instants do not hold.
+    down = [[ev(0, "ServiceDown", 0.0), ev(60, "ServiceDown", 0.0)], [ev(60, "ServiceDown", 1.0), ev(90, "ServiceDown", 0.0)],
+            [ev(90, "ServiceDown", 1.0), ev(90, "ServiceDown", 0.0)], [ev(105, "ServiceDown", 0.0)]]
+    got = naive(episodes_of(stream_in_batches(spark, workdir, down)))
+    assert got == {("ServiceDown", "producer", at(0), None, at(60)), ("ServiceDown", "producer", at(105), None, None)}
+    assert got == naive(episodes_of(alerts.alert_episodes(spark.createDataFrame(sum(down, []), ALERT_EVALS))))
+
+
+def test_alert_stream_across_a_clock_change(spark, workdir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    change = int((dt.datetime(2026, 11, 1, 5, 30, tzinfo=dt.timezone.utc) - T0).total_seconds())
+    rows = [ev(change + s, "ServiceDown", v) for s, v in ((0, 0.0), (1800, 1.0), (3600, 0.0), (5400, 0.0))]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        out = stream_in_batches(spark, workdir, [rows[:2], rows[2:]])
+        batch = alerts.alert_episodes(spark.createDataFrame(rows, ALERT_EVALS))
+        seconds = [[r[0] for r in df.selectExpr("unix_seconds(active_at) s").orderBy("s").collect()] for df in (out, batch)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seconds[0] == seconds[1] and seconds[0][1] - seconds[0][0] == 3600
+
+
 def test_group_and_inhibit(spark):
     rows = rule_rows()
     # A warning and a critical with the same name and job: the critical fires first and covers it.

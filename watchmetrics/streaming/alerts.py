@@ -15,64 +15,76 @@ from watchmetrics.functions.time import utc_date
 from watchmetrics.sources.storage import overwrite_partitions, path_exists, stage
 from watchmetrics.streaming.events import run_to_end
 
+# Times cross into Python and back as epoch microseconds, which no session time zone shifts.
 EPISODE_SCHEMA = ("cluster string, alertname string, severity string, job string, instance string, "
-                  "consumergroup string, topic string, active_at timestamp, fired_at timestamp, "
-                  "resolved_at timestamp, version long")
-STATE_SCHEMA = "active_at timestamp, fired_at timestamp, last_ts timestamp, version long"
+                  "consumergroup string, topic string, active_us long, fired_us long, resolved_us long, "
+                  "withdrawn boolean, version long")
+# The alert after the last instant and before it, so that more rows of that instant can revise it.
+STATE_SCHEMA = ("active_us long, fired_us long, before_active_us long, before_fired_us long, "
+                "last_us long, last_holds boolean, version long")
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold one label set's new evaluations into its state (inactive, pending or
-    firing) and emit every episode whose state changed."""
+    firing) and emit every episode whose state changed.
+
+    An instant holds only if all its rows do. Rows of the last instant may still
+    arrive in a later batch: if one of them does not hold, the instant is undone,
+    which ends the episode there or withdraws one that began there.
+    """
     frames = [b for b in batches if len(b)]
     if not frames:
         return
     rows = pd.concat(frames)
-    # Evaluations at one instant hold only if all of them hold.
-    per_ts = rows.groupby("eval_ts", sort=True).agg(holds=("holds", "min"), hold_us=("hold_us", "first"))
+    per_instant = rows.groupby("eval_us", sort=True).agg(holds=("holds", "min"), hold_us=("hold_us", "first"))
+    now = before = (None, None)
+    last_us, last_holds, version = None, False, 0
     if state.exists:
-        active, fired, last_ts, version = state.get
-    else:
-        active, fired, last_ts, version = None, None, None, 0
+        *alert, last_us, last_holds, version = state.get
+        now, before = tuple(alert[:2]), tuple(alert[2:])
     changed = {}
-    for ts, r in per_ts.iterrows():
-        if last_ts is not None and ts <= last_ts:
-            continue
+    for us, holds, hold_us in zip(per_instant.index.tolist(), per_instant["holds"].tolist(), per_instant["hold_us"].tolist()):
+        if last_us is not None and us <= last_us:
+            if us < last_us or holds or not last_holds:
+                continue
+            if before[0] is None:
+                changed[us] = (None, None, True, version + 1)
+            now = before
         version += 1
-        if bool(r["holds"]):
-            if active is None:
-                active, fired = ts, None
-                changed[active] = (active, None, None, version)
-            if fired is None and (ts - active) >= pd.Timedelta(microseconds=int(r["hold_us"])):
-                fired = ts
-                changed[active] = (active, fired, None, version)
+        before = now
+        active, fired = now
+        if holds:
+            active = us if active is None else active
+            fired = us if fired is None and us - active >= hold_us else fired
+            now = (active, fired)
+            if now != before:
+                changed[active] = (fired, None, False, version)
         elif active is not None:
-            changed[active] = (active, fired, ts, version)
-            active, fired = None, None
-        last_ts = ts
-    state.update((active, fired, last_ts, version))
+            changed[active] = (fired, us, False, version)
+            now = (None, None)
+        last_us, last_holds = us, bool(holds)
+    state.update((*now, *before, last_us, last_holds, version))
     if changed:
-        labels = dict(zip(ALERT_LABELS, key))
-        out = pd.DataFrame([{**labels, "active_at": a, "fired_at": f, "resolved_at": r, "version": v}
-                            for a, f, r, v in changed.values()])
-        yield out[[c.split()[0] for c in EPISODE_SCHEMA.split(", ")]]
+        yield pd.DataFrame([(*key, active, *rest) for active, rest in changed.items()],
+                           columns=[c.split()[0] for c in EPISODE_SCHEMA.split(", ")], dtype=object)
 
 
 def _merge_episodes(batch: DataFrame, table: str) -> None:
     """Upsert emitted episode versions by (label set, active_at), newest version
-    winning. Episodes are stored by the UTC day they became active, so a batch
+    winning. Withdrawn episodes stay as marks that outlast a replay. Episodes are stored by the UTC day they became active, so a batch
     rewrites only the days of the episodes it changed."""
     spark = batch.sparkSession
-    rows = stage(batch).withColumn("_part", utc_date(F.col("active_at")))
+    times = [F.timestamp_micros(f"{c}_us").alias(f"{c}_at") for c in ("active", "fired", "resolved")]
+    rows = stage(batch.select(*ALERT_LABELS, *times, "withdrawn", "version")) \
+        .withColumn("_part", utc_date(F.col("active_at")))
     keys = [*ALERT_LABELS, "active_at"]
     if path_exists(spark, table):
         days = [r[0] for r in rows.select("_part").distinct().collect()]
         old = spark.read.parquet(table).where(F.col("_part").isin(days))
         rows = old.unionByName(rows)
-    others = ["fired_at", "resolved_at", "version"]
-    best = rows.groupBy(*keys, "_part").agg(F.max(F.struct("version", *others[:2])).alias("_b"))
-    out = best.select(*keys, "_part", F.col("_b.fired_at").alias("fired_at"),
-                      F.col("_b.resolved_at").alias("resolved_at"), F.col("_b.version").alias("version"))
+    others = ["fired_at", "resolved_at", "withdrawn"]
+    best = rows.groupBy(*keys, "_part").agg(F.max(F.struct("version", *others)).alias("_b"))
+    out = best.select(*keys, "_part", *[F.col(f"_b.{c}").alias(c) for c in [*others, "version"]])
     overwrite_partitions(stage(out), table, "_part")
 
 
@@ -85,10 +97,11 @@ def alert_stream(evals: DataFrame, table: str, checkpoint: str, rules: Sequence[
     order into the state (``applyInPandasWithState``), which the checkpoint
     carries across batches and restarts. Every change of an episode is emitted
     with a growing version and upserted by (label set, active_at), so a replayed
-    batch rewrites the same versions.
+    batch rewrites the same versions. Evaluations must arrive in time order from
+    batch to batch; rows of one instant may be split between two.
     """
     e = evals.where(F.col("alertname").isin([r.name for r in rules])).select(
-        *ALERT_LABELS, "eval_ts",
+        *ALERT_LABELS, F.unix_micros("eval_ts").alias("eval_us"),
         rule_holds(F.col("value"), F.col("alertname"), rules).alias("holds"),
         (rule_hold_seconds(F.col("alertname"), rules) * F.lit(1_000_000)).alias("hold_us"))
     states = e.groupBy(*ALERT_LABELS).applyInPandasWithState(
@@ -102,7 +115,9 @@ def alert_stream(evals: DataFrame, table: str, checkpoint: str, rules: Sequence[
 
 
 def read_episodes(spark, table: str) -> DataFrame:
-    cols = [*ALERT_LABELS, "active_at", "fired_at", "resolved_at"]
+    """The stored episodes that were not withdrawn."""
     if not path_exists(spark, table):
-        return spark.createDataFrame([], EPISODE_SCHEMA).select(*cols)
-    return spark.read.parquet(table).select(*cols)
+        times = ", ".join(f"{c}_at timestamp" for c in ("active", "fired", "resolved"))
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ALERT_LABELS) + ", " + times)
+    return spark.read.parquet(table).where(~F.col("withdrawn")) \
+        .select(*ALERT_LABELS, "active_at", "fired_at", "resolved_at")
