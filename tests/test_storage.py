@@ -133,3 +133,24 @@ def test_daily_run_on_real_tables_equals_summary_of_deduplicated_events(spark, d
     expected = mart.metrics_long(mart.daily_summary(ev_ops.dedup_events(events), [day]))
     want = {(r["metric_name"], json.dumps(json.loads(r["metric_value"]), sort_keys=True)) for r in expected.collect()}
     assert got == want
+
+
+def test_mart_changes_are_seen_whole_or_not_at_all(spark, workdir):
+    path, stamp = f"{workdir}/mart", dt.datetime(2026, 1, 20, tzinfo=dt.timezone.utc)
+    days = [D + dt.timedelta(days=i) for i in range(3)]
+
+    def rows(value):
+        return spark.createDataFrame([(d, "dau", value) for d in days], "metric_date date, metric_name string, metric_value string")
+
+    def stored():
+        return {(r["metric_date"], r["metric_value"]) for r in ms.read_mart(spark, path).collect()}
+
+    ms.upsert_mart(spark, path, rows("old"), stamp)
+    # A writer that was lost halfway: files are there, the success mark is not.
+    ms.read_mart(spark, path).limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{path}/version=000000000001")
+    assert stored() == {(d, "old") for d in days}
+    ms.upsert_mart(spark, path, rows("new").limit(2), stamp)
+    assert len(stored()) == 3 and sum(v == "new" for _, v in stored()) == 2
+    ms.delete_mart_days(spark, path, days[:1])
+    assert {d for d, _ in stored()} == set(days[1:])

@@ -1,9 +1,10 @@
 """Stored metric tables, the first-view registry, the key/value mart and the daily
 archive, all as Parquet under one store folder.
 
-Every table is partitioned by its day column, and a write replaces whole days:
-a rerun of a day never leaves a stale row behind, even when the new result for
-that day is empty, and days outside the run keep their files.
+Every table but the mart is partitioned by its day column, and a write replaces
+whole days: a rerun of a day never leaves a stale row behind, even when the new
+result for that day is empty, and days outside the run keep their files. The
+small mart is written as a whole new version at each change.
 """
 
 from __future__ import annotations
@@ -70,41 +71,62 @@ def read_metric_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _mart_versions(spark: SparkSession, path: str, complete: bool) -> list[str]:
+    """Folder names of the mart's versions in order; complete ones end with Spark's success mark."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/version=*" + ("/_SUCCESS" if complete else ""))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted((f.getPath().getParent() if complete else f.getPath()).getName() for f in found)
+
+
+def _write_mart(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` as the mart's next version.
+
+    Readers switch to it when its success mark appears, so they see all of the
+    new rows or none. Earlier versions stay as history; each holds at most a
+    few dozen rows per day.
+    """
+    names = _mart_versions(rows.sparkSession, path, complete=False)
+    number = int(names[-1].split("=")[1]) + 1 if names else 0
+    rows.select(*MART_COLUMNS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true") \
+        .parquet(f"{path}/version={number:012d}")
+
+
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """The mart at ``path`` as (metric_date, metric_name, metric_value, computed_at)."""
-    if not path_exists(spark, path):
+    names = _mart_versions(spark, path, complete=True)
+    if not names:
         return spark.createDataFrame([], METRIC_MART).select(*MART_COLUMNS)
-    return spark.read.schema(METRIC_MART).parquet(path).select(*MART_COLUMNS)
+    return spark.read.schema(METRIC_MART).parquet(f"{path}/{names[-1]}").select(*MART_COLUMNS)
 
 
 def load_mart(mart: DataFrame, path: str) -> None:
-    """Store an existing mart (e.g. an export of the relational mart) day-partitioned."""
-    mart.select(*MART_COLUMNS).repartition("metric_date").write.mode("overwrite") \
-        .partitionBy("metric_date").parquet(path)
+    """Make an existing mart (e.g. an export of the relational mart) the stored one."""
+    _write_mart(mart, path)
 
 
 def upsert_mart(spark: SparkSession, path: str, new_rows: DataFrame, computed_at: dt.datetime,
                 replace_days: Iterable | None = None) -> None:
-    """Insert or update mart rows by (metric_date, metric_name) in one commit.
+    """Insert or update mart rows by (metric_date, metric_name), all or none of them.
 
-    Only the days that receive rows are rewritten: their stored rows minus the
-    updated names, plus the new rows stamped ``computed_at``. Without
-    ``replace_days`` no row is ever deleted; days listed there lose the names
-    this run did not produce (a rerun of a day replaces the day). All touched
-    days are committed by a single dynamic-overwrite job.
+    Without ``replace_days`` no row is ever deleted; days listed there lose the
+    names this run did not produce (a rerun of a day replaces the day).
     """
-    new = new_rows.select("metric_date", "metric_name", "metric_value") \
-        .withColumn("computed_at", F.lit(computed_at).cast("timestamp"))
-    replace_days = set(replace_days or ())
-    old = read_mart(spark, path)
-    touched = new.select("metric_date").distinct()
-    old_touched = old.join(touched, "metric_date", "left_semi")
-    if replace_days:
-        old_touched = old_touched.where(~F.col("metric_date").isin(sorted(replace_days)))
-    kept = old_touched.join(new.select("metric_date", "metric_name"), ["metric_date", "metric_name"], "left_anti")
-    merged = stage(kept.unionByName(new).repartition("metric_date"))
-    present = {r[0] for r in merged.select("metric_date").distinct().collect()}
-    overwrite_partitions(merged, path, "metric_date", replace=replace_days | present, present=present)
+    new = stage(new_rows.select("metric_date", "metric_name", "metric_value")
+                .withColumn("computed_at", F.lit(computed_at).cast("timestamp")))
+    kept = _without_days(read_mart(spark, path), replace_days or ()) \
+        .join(new.select("metric_date", "metric_name"), ["metric_date", "metric_name"], "left_anti")
+    _write_mart(kept.unionByName(new), path)
+
+
+def delete_mart_days(spark: SparkSession, path: str, days: Iterable) -> None:
+    """Delete every mart row of the listed days."""
+    _write_mart(_without_days(read_mart(spark, path), days), path)
+
+
+def _without_days(mart: DataFrame, days: Iterable) -> DataFrame:
+    days = sorted(set(days))
+    return mart.where(~F.col("metric_date").isin(days)) if days else mart
 
 
 def export_daily(mart: DataFrame, root: str, days: Iterable | None = None) -> DataFrame:
