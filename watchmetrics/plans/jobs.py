@@ -493,10 +493,18 @@ def dedup_event_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_event_stream_watermark_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed events, keeping each key's first arrival within a one-hour delay."""
+    """Stream the landed events as they were stored, in four periods of equal size,
+    keeping each key's first arrival and dropping events over an hour late."""
     work = fresh_dir(spark, "dedup-watermark")
-    src = st_events.read_stream(spark, f"{root}/movie_events.parquet", STORED_EVENT)
-    return st_events.dedup_stream_within_delay(src, f"{work}/movie_events", f"{work}/_checkpoint", "1 hour")
+    events, stored_us = _events(spark, root), F.coalesce(F.unix_micros("inserted_at"), F.lit(0))
+    ends = events.agg(F.percentile_approx(stored_us, [0.25, 0.5, 0.75])).first()[0] or []
+    for i, (start, end) in enumerate(zip([None, *ends], [*ends, None])):
+        period = events if start is None else events.where(stored_us > start)
+        period = period if end is None else period.where(stored_us <= end)
+        period.write.parquet(f"{work}/arrivals/period={i}")
+        src = st_events.read_stream(spark, f"{work}/arrivals", STORED_EVENT)
+        out = st_events.dedup_stream_within_delay(src, f"{work}/movie_events", f"{work}/_checkpoint", "1 hour")
+    return out
 
 
 def ingest_event_stream_job(spark: SparkSession, root: str) -> DataFrame:
