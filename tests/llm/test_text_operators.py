@@ -197,6 +197,34 @@ def test_licences_in_any_spelling(spark):
     assert got == {0: (["Apache-2.0"], False), 1: (["MIT"], True), 5: (["MIT"], True)}
 
 
+def test_complete_licences_inside_longer_texts(spark):
+    header = """Licensed under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at
+
+            http://www.apache.org/licenses/LICENSE-2.0
+
+        Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+        See the License for the specific language governing permissions and
+        limitations under the License."""
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as\n"
+           "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    texts = ["import os\n# " + header.replace("\n", "\n# ") + "\nprint()", f"/* {gpl}\n\nIt comes without any warranty. */", header,
+             header.replace("express or implied", "express"), header + " Or not."]
+    expected = {0: (["Apache-2.0"], False), 1: (["GPL-2.0"], False), 2: (["Apache-2.0"], True)}
+    # Complete texts as Debian installs them.
+    for name, file in {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "LGPL-3.0": "LGPL-3",
+                       "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD-3-Clause": "BSD"}.items():
+        path = Path("/usr/share/common-licenses", file)
+        if path.exists():
+            expected |= {len(texts): ([name], True), len(texts) + 1: ([name], False)}
+            texts += [path.read_text(), f"A chapter on licences.\n{path.read_text()}\nThe next chapter."]
+    found = licenses.scan(documents(spark, texts), licenses.common_licenses(spark)).collect()
+    assert {r["doc_id"]: (r["licenses"], r["whole_text"]) for r in found} == expected
+
+
 def test_mix_repeats_small_sources_within_the_limit(spark):
     rows = [(i, "big" if i < 900 else None if i < 950 else "small", 10) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long")

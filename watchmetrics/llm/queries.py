@@ -91,7 +91,7 @@ def site_quality_of_texts(spark: SparkSession, root: str) -> DataFrame:
 def license_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the licences whose complete text or notice it holds, and whether it is nothing else."""
     docs = table(spark, root, "documents")
-    found = licenses.scan(docs, licenses.known_digests(spark))
+    found = licenses.scan(docs, licenses.common_licenses(spark))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce(F.array_join("licenses", ","), F.lit("")).alias("licenses"),
         F.coalesce("whole_text", F.lit(False)).alias("whole_text"))
