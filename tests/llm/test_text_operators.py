@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from hashlib import sha256
 from pathlib import Path
 
@@ -225,6 +226,16 @@ def test_complete_licences_inside_longer_texts(spark):
     assert {r["doc_id"]: (r["licenses"], r["whole_text"]) for r in found} == expected
 
 
+def test_copyright_lines_do_not_matter(spark):
+    title, *terms = licenses.KNOWN[8][1].split("\n\n")
+    wrapped = "\n\n".join(textwrap.fill(t, 70) for t in terms)
+    # Made-up names.
+    lines = ["(c) 2020 Name", "© 2020 Name", "Copyright Name and others", "Copyright (c) The Authors", " * Copyright 2020 Name"]
+    texts = [f"{title}\n\n{line}\n{wrapped}" for line in lines]
+    found = licenses.scan(documents(spark, texts), licenses.known_digests(spark)).collect()
+    assert {r["doc_id"]: (r["licenses"], r["whole_text"]) for r in found} == {i: (["MIT"], True) for i in range(len(texts))}
+
+
 def test_mix_repeats_small_sources_within_the_limit(spark):
     rows = [(i, "big" if i < 900 else None if i < 950 else "small", 10) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long")

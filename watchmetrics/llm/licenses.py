@@ -19,8 +19,12 @@ from watchmetrics.llm.license_digests import DIGESTS
 
 #: Characters by which the beginning of a known text is recognised.
 START = 16
-#: Lines that name a copyright and a year.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*+(?:copyright|\(c\)|©)[^\n]*?[0-9]{4}[^\n]*$"
+#: Words that follow "copyright" in sentences of licences, which may be wrapped before it.
+_SENTENCE = (r"(?![ \t:-]*(?:(?:notice|holder|owner|law|line|disclaimer|permission|interest|statement|doctrine|license|licence|right)s?"
+             r"|ownership|treaty|patent|resulting|and|or|on|of|in|is|to|for|if|are|as|also|like|those)\b)")
+#: Lines that name a copyright: with a year, or short ones without.
+COPYRIGHT_LINE = (rf"(?m)^[^\p{{L}}\n©]*?(?:copyright\b{_SENTENCE}[^\n]*?[0-9]{{4}}[^\n]*|(?:\(c\)|©)[^\n]{{0,60}}?[0-9]{{4}}[^\n]*|©[^\n]{{0,80}}"
+                  rf"|copyright\b{_SENTENCE}[ \t:]*(?:\(c\)|©|[\p{{L}}<\[])[^\n]{{0,80}}|all rights reserved[^\p{{L}}\n]*)$")
 #: Names of licensors in otherwise fixed sentences, and what stands for them.
 NAMES = {r"\bneither\sthe\snames?\sof\s[\p{L}\p{N}\s]{1,150}?\snor\sthe\snames\sof\s(?:its|any|their)\s(?:\w+\s)?contributors\b":
          "neither the name of the copyright holder nor the names of its contributors",
