@@ -154,6 +154,18 @@ def test_quality_measures_and_verdict(spark, tokenizers_dir):
     assert not kept & {60, 61, 62, 63, 65}
 
 
+def test_junk_of_one_source_does_not_widen_the_bands(spark, tokenizers_dir):
+    rng = random.Random(9)
+    # Made-up junk: words of random letters and signs.
+    junk = lambda n: " ".join("".join(rng.choices("qxzvkwj&%", k=6)) for _ in range(n))
+    rows = [(i, sentence(rng, 100), "en", f"s{i % 8}") for i in range(240)] + [(i, junk(100), "en", "hot") for i in range(240, 480)]
+    rows.append((480, junk(5_000), "en", "s1"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules.good_texts(docs, (tokenizers_dir / "piece_bpe_32k.model").read_bytes()).collect()}
+    assert len(kept & set(range(240))) >= 235
+    assert not kept & set(range(240, 481))
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     made_up = {"aa": ["tak", "mira", "solu", "kesta"], "bb": ["wrong", "thing", "shell", "grith"]}

@@ -5,7 +5,8 @@ with too few words or with too many words inside repeated passages. The
 fertility rules compare how a public vocabulary splits the text (characters per
 token, share of byte-fallback tokens, entropy of the tokens) with texts of the
 same language and a similar length: a text far outside the middle half of its
-group is rejected.
+group is rejected. Each source has one vote on where that middle half lies, so a
+source full of alike junk does not move it.
 
 Defined cases: a null or empty text has no words, all measures 0, and fails the
 base rules. Texts of an unknown language form one group. Repeated rows are
@@ -31,7 +32,13 @@ WHITE_SPACE = " \t\n\v\f\r"
 #: Distinct words whose tokens a task remembers; beyond it the memory starts anew.
 CACHED_WORDS = 300_000
 #: How many half interquartile ranges a measure may lie below and above its group's median.
-BELOW, ABOVE = 6.0, 9.0
+BELOW, ABOVE = 4.0, 9.0
+#: Sources are dealt to so many votes; a vote needs so many texts, and a group so many votes.
+VOTES, VOTE_TEXTS, GROUP_VOTES = 256, 3, 3
+#: Texts of a group that is judged by all its texts together, where a language has too few sources to vote.
+GROUP_TEXTS = 20
+#: Doublings of length that bands are given for.
+LENGTHS = 40
 #: Least half interquartile ranges, so that a group of equal texts does not reject its neighbours.
 LEAST_SPREAD = {"entropy": 0.05, "chars_per_token": 0.02, "byte_share": 0.01}
 
@@ -124,24 +131,40 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
 
-def fertility_bands(measured: DataFrame, measures: str, language: str) -> DataFrame:
+def fertility_bands(measured: DataFrame, measures: str, language: str, source: str) -> DataFrame:
     """Accepted ranges per language and doubling of length, from all texts that pass the base rules.
 
-    One row per group, with a low and a high bound for each of the three
-    measures. Bounds widen smoothly for groups of few texts.
+    One row per group, with a low and a high bound for each of the three measures.
+    The quartiles of a group are the medians of its sources' quartiles. A length with
+    too few sources takes the band of the nearest length of its language that has
+    enough; a language without any such length, that of all its texts of a length.
+    Bounds widen smoothly for groups of few texts.
     """
     m = F.col(measures)
-    groups = (measured.filter(~base_failed(m))
-              .groupBy(F.coalesce(F.col(language), F.lit("und")).alias("band_language"),
-                       F.floor(F.log2(m["n_words"])).alias("band_length"))
-              .agg(F.count(F.lit(1)).alias("n"),
-                   *[F.percentile_approx(m[c], [0.25, 0.5, 0.75], 1000).alias(c) for c in LEAST_SPREAD]))
+    votes = (measured.filter(~base_failed(m))
+             .select(F.coalesce(F.col(language), F.lit("und")).alias("band_language"), F.floor(F.log2(m["n_words"])).alias("of_length"),
+                     F.explode(F.array(F.pmod(F.xxhash64(source), F.lit(VOTES)), F.lit(-1).cast("long"))).alias("vote"),
+                     *[m[c].alias(c) for c in LEAST_SPREAD])
+             .groupBy("band_language", "of_length", "vote")
+             .agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in LEAST_SPREAD]))
+    together = F.col("vote") < 0
+    groups = (votes.filter(together | (F.col("n") >= VOTE_TEXTS)).groupBy("band_language", "of_length", together.alias("together"))
+              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("votes"),
+                   *[F.array(*[F.median(F.col(c)[k]) for k in range(3)]).alias(c) for c in LEAST_SPREAD])
+              .filter(F.col("together") | (F.col("votes") >= GROUP_VOTES)))
+    away = F.col("band_length") - F.col("of_length")
+    preferred = F.struct("together", F.col("together") & (F.col("n") < GROUP_TEXTS), F.abs(away), "of_length")
+    nearest = (groups.withColumn("band_length", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LENGTHS).cast("long"))))
+               .groupBy("band_language", "band_length").agg(F.min_by(F.struct("of_length", "n", *LEAST_SPREAD), preferred).alias("g"))
+               .select("band_language", "band_length", "g.*"))
     slack = 1 + 3 / F.sqrt("n")
     bounds = []
     for c, least in LEAST_SPREAD.items():
         spread = F.greatest((F.col(c)[2] - F.col(c)[0]) / 2, F.lit(least)) * slack
-        bounds += [(F.col(c)[1] - BELOW * spread).alias(f"{c}_low"), (F.col(c)[1] + ABOVE * spread).alias(f"{c}_high")]
-    return groups.select("band_language", "band_length", *bounds)
+        # Twice the text has at most one bit more entropy.
+        shorter, longer = (F.greatest(-away, F.lit(0)), F.greatest(away, F.lit(0))) if c == "entropy" else (F.lit(0), F.lit(0))
+        bounds += [(F.col(c)[1] - BELOW * spread - shorter).alias(f"{c}_low"), (F.col(c)[1] + ABOVE * spread + longer).alias(f"{c}_high")]
+    return nearest.select("band_language", "band_length", *bounds)
 
 
 def judge(measured: DataFrame, bands: DataFrame, measures: str, language: str) -> DataFrame:
@@ -159,13 +182,14 @@ def judge(measured: DataFrame, bands: DataFrame, measures: str, language: str) -
             .drop(*bands.columns))
 
 
-def good_texts(docs: DataFrame, model: bytes, text_col: str = "text", language_col: str = "lang") -> DataFrame:
+def good_texts(docs: DataFrame, model: bytes, text_col: str = "text", language_col: str = "lang",
+               source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` whose text is kept, with all their columns.
 
     Texts are measured once for the bands and once for the verdict, which is cheaper
     than storing or shuffling them.
     """
-    measured = docs.select(F.struct("*").alias("row"), F.col(language_col).alias("language"),
+    measured = docs.select(F.struct("*").alias("row"), F.col(language_col).alias("language"), F.col(source_col).alias("of"),
                            text_measures(F.col(text_col), model).alias("measures"))
-    bands = stage(fertility_bands(measured, "measures", "language"))
+    bands = stage(fertility_bands(measured, "measures", "language", "of"))
     return judge(measured, bands, "measures", "language").filter("kept").select("row.*")

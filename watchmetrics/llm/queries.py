@@ -38,8 +38,8 @@ def text_quality_rules(spark: SparkSession, root: str, tokenizer_dir: str | None
     """Per document: counts of words, symbols and repetition, tokenizer fertility, and whether it is kept."""
     model = vocabulary("piece_bpe_32k.model", tokenizer_dir).read_bytes()
     measured = stored(table(spark, root, "documents").select(
-        "doc_id", "lang", quality_rules.text_measures(F.col("text"), model).alias("m")), "text-measures")
-    bands = quality_rules.fertility_bands(measured, "m", "lang")
+        "doc_id", "lang", "source", quality_rules.text_measures(F.col("text"), model).alias("m")), "text-measures")
+    bands = quality_rules.fertility_bands(measured, "m", "lang", "source")
     return quality_rules.judge(measured, bands, "m", "lang").select(
         "doc_id", *[F.col(f"m.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept", "m.chars_per_token", "m.byte_share", "m.entropy")
