@@ -31,10 +31,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Read small sources up to twice, so that large ones dominate less; no document is lost."""
+    """Read small sources up to twice, so that large ones dominate less; no document is lost.
+
+    The rows lie in the order of the mix: pass by pass, each with its blocks shuffled.
+    """
     counted = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), F.col("doc_id").alias("id"),
                           mixing.word_count(F.col("text")).alias("tokens"))
-    return mixing.mix(counted, "of", "tokens", "id", max_repeats=2.0).select("row.*")
+    mixed = mixing.mix(counted, "of", "tokens", "id", max_repeats=2.0)
+    order = ["mix_pass", "mix_place", "id"]  # with the id, a large block may span partitions
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from watchmetrics.llm import (bpe, languages, licenses, mixing, nearest_vectors, personal_data, quality_rules, similar_texts,
                               site_quality, toxicity)
 from watchmetrics.llm.tables import stored
@@ -261,6 +262,17 @@ def test_mix_repeats_small_sources_within_the_limit(spark):
     assert mixing.mix(docs.limit(0), "source", "n_tokens", "doc_id").count() == 0
 
 
+def test_mixed_documents_lie_in_the_order_of_the_mix(spark):
+    rows = [(i, "word " * 10, "en", "big" if i % 10 else f"small{i % 3}") for i in range(600)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "mix-order")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    got = [r["doc_id"] for r in mixed.collect()]
+    counted = docs.withColumn("n_tokens", F.lit(10).cast("long"))
+    places = mixing.mix(counted, "source", "n_tokens", "doc_id", max_repeats=2.0).orderBy("mix_pass", "mix_place", "doc_id").collect()
+    assert len(got) > 600 and got == [r["doc_id"] for r in places]
+
+
 def test_nearest_vectors_equal_all_products(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(300, 40)).round(2)
