@@ -192,6 +192,12 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     assert re.search("grumbler|blockhead", texts[151][start:end])
 
 
+def test_toxicity_learns_from_two_thousand_texts_of_each_label(spark):
+    docs = spark.range(4_200).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    labels = [y for _, y in toxicity.training_sample(docs.drop("toxic"), docs.drop("text"), "text", "toxic", "doc_id")]
+    assert labels.count(0) == labels.count(1) == 2_000
+
+
 def test_sites_with_few_documents_are_drawn_to_the_rest(spark):
     rng = random.Random(7)
     rows = [(i, sentence(rng, 40) if i % 4 else "### $$$ " * 20, "big" if i < 190 else None, "en", None if i % 3 == 0 else int(i % 4 > 0)) for i in range(200)]

@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a stem, which related words share.
 STEM = 5
 #: Labelled documents of each kind that are used for training.
-SAMPLE = 1_500
+SAMPLE = 2_000
 #: A word must occur in so many training documents.
 LEAST_DOCS = 5
 #: Squared gradient that a weight starts with: words in few documents move slowly.
