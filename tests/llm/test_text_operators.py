@@ -106,6 +106,15 @@ def test_similar_texts_in_many_blocks(spark, monkeypatch):
     assert similar_texts.near_duplicate_components(spark, documents(spark, texts).limit(0)).count() == 0
 
 
+def test_different_texts_of_one_id_all_stay(spark):
+    rng = random.Random(10)
+    texts = [sentence(rng, 60) for _ in range(3)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (3, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = similar_texts.one_of_each_group(spark, docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, texts[0]), (1, texts[1]), (3, texts[2]), (0, texts[2])])
+
+
 def test_personal_data_equals_plain_patterns_and_masks_secrets(spark):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

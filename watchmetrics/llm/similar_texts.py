@@ -311,8 +311,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
                       words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the least id of every component, with all its columns.
 
-    Rows of one id count as one; rows without an id all stay.
+    Rows of one id and text count as one; different texts of one id are documents
+    of their own. Rows without an id all stay.
     """
     own = F.col(id_col)
-    first = near_duplicate_components(spark, docs, id_col, text_col, words, percent).filter(own == F.col("component_id"))
-    return docs.join(first.select(id_col), id_col, "left_semi").dropDuplicates([id_col]).unionAll(docs.filter(own.isNull()))
+    columns = docs.columns
+    # The digest of id and text stands for the document, since an id may have several texts.
+    keyed = docs.filter(own.isNotNull()).withColumn("text_key", F.xxhash64(id_col, text_col))
+    first = (near_duplicate_components(spark, keyed, "text_key", text_col, words, percent).select("text_key", "component_id")
+             .join(keyed.select(id_col, "text_key"), "text_key")
+             .groupBy("component_id").agg(F.min(F.struct(id_col, "text_key")).alias("first")).select("first.*"))
+    kept = keyed.join(first, [id_col, "text_key"], "left_semi").dropDuplicates([id_col, "text_key"])
+    return kept.select(columns).unionAll(docs.filter(own.isNull()))
