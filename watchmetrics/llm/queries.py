@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmetrics.llm import (bpe, languages, licenses, mixing, nearest_vectors, personal_data, quality_rules, similar_texts,
-                              site_quality, toxicity)
+from watchmetrics.llm import (bpe, languages, licenses, mixing, nearest_vectors, personal_data, quality_rules, repeated_lines,
+                              similar_texts, site_quality, token_alignment, toxicity, whitening)
 from watchmetrics.llm.tables import stored, table
 
 
@@ -108,3 +108,20 @@ def nearest_vectors_of_sample(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every vector whose id is divisible by 20."""
     vectors = table(spark, root, "embeddings")
     return nearest_vectors.search(vectors, vectors.filter("vec_id % 20 = 0"), "vec_id", "embedding", 20)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's first 16 whitened coordinates, with the share of the variance that each explains."""
+    return whitening.whiten(table(spark, root, "embeddings"), "vec_id", "embedding", components=16)
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the groups in which a byte-level and a sentencepiece tokenizer cut it alike, and how well their ids translate."""
+    ranks, model = (vocabulary(name, tokenizer_dir).read_bytes() for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return token_alignment.align_documents(table(spark, root, "documents").select("doc_id", "text"), ranks, model)
+
+
+def texts_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its lines, how many it loses because three or more documents have them, and a digest of the rest."""
+    kept = repeated_lines.without_repeated_lines(table(spark, root, "documents").select("doc_id", "text"), min_chars=20, min_documents=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
