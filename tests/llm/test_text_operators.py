@@ -135,16 +135,24 @@ def test_personal_data_equals_plain_patterns_and_masks_secrets(spark):
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(800)] + [None, "", "1" * 20_000, "a" * 20_000 + "@x.y"]
     # Made-up credentials in many sentences, so that the labelers can be judged.
     texts += [f'{sentence(rng, 6)} token = "{sha256(str(i).encode()).hexdigest()[:40]}" {sentence(rng, 3)}' for i in range(40)]
+    texts += [f'{sentence(rng, 6)} commit {sha256(str(-i).encode()).hexdigest()[:40]} {sentence(rng, 3)}' for i in range(160)]
     docs = documents(spark, texts)
     found = stored(personal_data.find_spans(docs), "spans")
     base = F.filter("spans", lambda s: s["kind_order"] < 4)
     for r in found.select("text", personal_data.listed(base).alias("spans")).collect():
         assert r["spans"] == sure(r["text"] or "")
     clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(docs).collect()}
-    assert all('"<secret>"' in clean[i] for i in range(len(texts) - 40, len(texts)))
+    assert all('"<secret>"' in clean[i] for i in range(len(texts) - 200, len(texts) - 160))
+    assert all(clean[i] == texts[i] for i in range(len(texts) - 160, len(texts)))  # commits are no secrets
     assert personal_data.without_personal_data(docs).columns == docs.columns
 
 
+def test_a_text_with_very_many_numbers(spark):
+    text = " and ".join(f"card 4111 1111 1111 1111, {k}" for k in range(2_000))
+    found = personal_data.without_personal_data(documents(spark, [text, "1.2.3.4" * 2])).orderBy("doc_id").collect()
+    assert found[0]["text"] == text.replace("4111 1111 1111 1111", "<card>")
+
+
 def test_quality_measures_and_verdict(spark, tokenizers_dir):
     model = (tokenizers_dir / "piece_bpe_32k.model").read_bytes()
     rng = random.Random(4)
@@ -301,3 +309,32 @@ def test_nearest_vectors_equal_all_products(spark):
         order = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:7]
         assert [(r["vec_id"], r["score"]) for r in sorted((r for r in got if r["query_id"] == q), key=lambda r: r["rank"])] == [(i, scores[i]) for i in order]
     assert {r["query_id"] for r in got} == set(range(0, 300, 20))
+
+
+def test_mix_meets_entropies_on_both_sides_of_the_natural_one():
+    tokens = {"a": 1000, "b": 900, "c": 0}
+    for target in (0.3, 0.5, 0.9, 0.9999):
+        exponent = mixing.find_exponent(tokens, target_entropy=target)
+        assert abs(mixing.entropy(mixing.weights(tokens, exponent)) - target) < 1e-6
+    exponent = mixing.find_exponent(tokens, target_entropy=0.5, max_repeats=1.5)
+    assert exponent > 1 and abs(max(mixing.repeats(tokens, exponent).values()) - 1.5) < 1e-6
+    assert mixing.find_exponent({"a": 5, "b": 5}, target_entropy=0.1) == mixing.MOST
+
+
+def test_near_duplicates_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "some text of five words", 7), (2, "some text of five words", 8), (None, "x", 9)],
+                                 "doc_id long, text string, text_key long")
+    assert sorted(similar_texts.one_of_each_group(spark, docs).select("text_key").collect()) == [(7,), (9,)]
+    with pytest.raises(ValueError):
+        similar_texts.near_duplicate_components(spark, docs, percent=40)
+
+
+def test_unspaced_text_equals_the_library(spark, tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    path, rng = tokenizers_dir / "byte_bpe_50k.json", random.Random(4)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(rng.choice([22, 40, 300]))) + "。" for _ in range(200)]
+    got = documents(spark, texts).select("doc_id", bpe.encode(F.col("text"), path.read_text()).alias("ids")).collect()
+    library = Tokenizer.from_file(str(path))
+    for r in got:
+        assert list(memoryview(bytes(r["ids"])).cast("I")) == library.encode(texts[r["doc_id"]], add_special_tokens=False).ids

@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import sha256
 from itertools import chain
 
@@ -33,11 +34,13 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 PIECE = regex.compile(r"(?: (?=\S))?(?:[^ ]| (?!\S))*+")
 SPACED_OUT = regex.compile(r" (?:\s|$)")
 #: Words with more bytes than this are joined with a heap.
-SHORT = 64
+SHORT = 128
+#: Words whose parts lie in one matrix.
+MATRIX_WORDS = 16_384
 #: Characters of text that are encoded together.
-BLOCK = 4_000_000
-#: Distinct words and pieces that a task remembers; beyond it the memory starts anew.
-REMEMBERED = 300_000
+BLOCK = 1_000_000
+#: Bytes of words and pieces that a task remembers, with so many bytes for each besides its text; beyond it the memory starts anew.
+REMEMBERED, ENTRY = 32_000_000, 200
 NEVER = 1 << 30
 
 
@@ -66,6 +69,12 @@ class BytePairs:
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
+
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        """The ranks again, for single lookups."""
+        return dict(zip(self.pairs.tolist(), self.rank.tolist()))
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of joining each pair of parts; NEVER where they do not join."""
@@ -75,6 +84,9 @@ class BytePairs:
 
     def join_short(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of words of at most SHORT bytes."""
+        return [ids for k in range(0, len(words), MATRIX_WORDS) for ids in self.join_matrix(words[k:k + MATRIX_WORDS])]
+
+    def join_matrix(self, words: list[bytes]) -> list[bytes]:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths) - lengths
         ids = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
@@ -113,8 +125,7 @@ class BytePairs:
         parts = self.of_byte[np.frombuffer(word, np.uint8)].tolist()
         n = len(parts)
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
-        known = {int(p): int(r) for p, r in zip(self.pairs, self.rank)}
-        rank_of = lambda i, j: known.get(parts[i] << 32 | parts[j], NEVER)
+        rank_of = lambda i, j: self.rank_of_pair.get(parts[i] << 32 | parts[j], NEVER)
         heap = [(r, i) for i in range(n - 1) if (r := rank_of(i, i + 1)) < NEVER]
         heapq.heapify(heap)
         while heap:
@@ -133,12 +144,9 @@ class BytePairs:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces that are not known yet; each is a piece of text without the space before it."""
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
         new = [p for p in pieces if p not in self.pieces]
-        plain = [p for p in new if p.isalpha() and len(p) <= SHORT // 4]
+        self.held += sum(map(len, new)) + ENTRY * len(new)
+        plain = [p for p in new if p.isalpha() and len(p) < SHORT // 4]
         self.pieces.update(zip(plain, self.join_short([b" " + p.encode() for p in plain])))
         mixed = [p for p in new if p not in self.pieces]
         words = [tuple(SPLIT.findall(" " + p)) for p in mixed]
@@ -147,6 +155,7 @@ class BytePairs:
 
     def learn_words(self, words: set[str]) -> None:
         new = [(w, w.encode()) for w in words if w not in self.words]
+        self.held += sum(len(data) for _, data in new) + ENTRY * len(new)
         short = [x for x in new if len(x[1]) <= SHORT]
         self.words.update(zip([w for w, _ in short], self.join_short([data for _, data in short])))
         self.words.update((w, self.join_long(data)) for w, data in new if len(data) > SHORT)
@@ -162,6 +171,10 @@ class BytePairs:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The token ids of whole texts, each as little-endian unsigned 32-bit integers."""
+        if self.held > REMEMBERED:
+            self.pieces.clear()
+            self.words.clear()
+            self.held = 0
         cuts = []
         for text in texts:
             plain = self.at_special.split(text) if self.at_special else [text]

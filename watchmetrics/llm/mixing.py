@@ -1,7 +1,7 @@
 """Mix sources to target weights: temperature, then passes over blocks in shuffled order.
 
 A source's weight is its share of all tokens to the power of an exponent between
-0 (all sources equal) and 1 (as they are). Bisection finds the exponent that
+0 (all sources equal) and 1 (as they are), or beyond 1 to favour large sources. Bisection finds the exponent that
 meets a target entropy of the weights, or that repeats no source more often than
 a limit while the source with the largest share is read once. The weights become
 whole passes over a source and one pass over a part of it: documents lie in
@@ -16,12 +16,15 @@ empty.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Tokens of a block.
 BLOCK_TOKENS = 1_000_000
+#: The largest exponent.
+MOST = 64.0
 
 
 def word_count(text: Column) -> Column:
@@ -31,7 +34,8 @@ def word_count(text: Column) -> Column:
 
 def weights(tokens: dict[str | None, int], exponent: float) -> dict[str | None, float]:
     """Normalised weights of sources at an exponent; sources without tokens weigh nothing."""
-    raised = {s: n ** exponent if n else 0.0 for s, n in tokens.items()}
+    largest = max(tokens.values(), default=0)
+    raised = {s: (n / largest) ** exponent if n else 0.0 for s, n in tokens.items()}
     total = sum(raised.values()) or 1.0
     return {s: w / total for s, w in raised.items()}
 
@@ -47,24 +51,33 @@ def repeats(tokens: dict[str | None, int], exponent: float) -> dict[str | None,
     return {s: rates.get(s, least) / least for s in tokens}
 
 
-def find_exponent(tokens: dict[str | None, int], target_entropy: float | None = None, max_repeats: float | None = None) -> float:
-    """The smallest exponent within both limits: entropy falls and repeats fall as it rises to 1."""
-    if target_entropy is None and max_repeats is None:
-        return 1.0
-    low, high = 0.0, 1.0
-
-    def too_flat(exponent: float) -> bool:
-        flat = target_entropy is not None and entropy(weights(tokens, exponent)) > target_entropy
-        return flat or max_repeats is not None and max(repeats(tokens, exponent).values(), default=1.0) > max_repeats
-
-    if not too_flat(low):
+def bisect(low: float, high: float, too_low: Callable[[float], bool]) -> float:
+    """The least value up to ``high`` that is not too low."""
+    if not too_low(low):
         return low
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if too_flat(middle) else (low, middle)
+        low, high = (middle, high) if too_low(middle) else (low, middle)
     return high
 
 
+def find_exponent(tokens: dict[str | None, int], target_entropy: float | None = None, max_repeats: float | None = None) -> float:
+    """The least exponent within both limits; entropy falls as it rises, and repeats fall as it rises to 1.
+
+    An entropy below that of the sources as they are needs an exponent beyond 1, where
+    large sources repeat. There the limit on repeats comes first. An entropy that even the
+    largest sources exceed (they may be equal) gets the exponent MOST.
+    """
+    if target_entropy is None and max_repeats is None:
+        return 1.0
+    flat = lambda exponent: target_entropy is not None and entropy(weights(tokens, exponent)) > target_entropy
+    repeated = lambda exponent: max_repeats is not None and max(repeats(tokens, exponent).values(), default=1.0) > max_repeats
+    if not flat(1.0):
+        return bisect(0.0, 1.0, lambda exponent: flat(exponent) or repeated(exponent))
+    wanted = bisect(1.0, MOST, flat)
+    return -bisect(-wanted, -1.0, lambda exponent: repeated(-exponent))
+
+
 def mix(docs: DataFrame, source_col: str, tokens_col: str, id_col: str, target_entropy: float | None = None,
         max_repeats: float | None = 2.0, block_tokens: int = BLOCK_TOKENS, seed: int = 0) -> DataFrame:
     """Every reading of a document: its columns with ``mix_pass`` from 0, ``mix_block`` and ``mix_place``.

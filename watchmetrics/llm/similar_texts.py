@@ -252,7 +252,12 @@ def in_blocks(rows: DataFrame, weight: Column, limit: int, node: str) -> DataFra
 
 def near_duplicate_components(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               words: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: its id, the size of its set of n-grams, and the least id that is reachable by links."""
+    """Per document: its id, the size of its set of n-grams, and the least id that is reachable by links.
+
+    ``percent`` is at least 50: sets that share less can differ too much in size to meet.
+    """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must lie between 50 and 100, not {percent}")
     path = fresh_dir(spark, "ngram-sketches")
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
     (texts.select("doc", ngram_sketch(F.col("body"), words, percent).alias("s")).select("doc", "s.*").write.parquet(path))
@@ -314,12 +319,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     Rows of one id and text count as one; different texts of one id are documents
     of their own. Rows without an id all stay.
     """
-    own = F.col(id_col)
-    columns = docs.columns
     # The digest of id and text stands for the document, since an id may have several texts.
-    keyed = docs.filter(own.isNotNull()).withColumn("text_key", F.xxhash64(id_col, text_col))
-    first = (near_duplicate_components(spark, keyed, "text_key", text_col, words, percent).select("text_key", "component_id")
-             .join(keyed.select(id_col, "text_key"), "text_key")
-             .groupBy("component_id").agg(F.min(F.struct(id_col, "text_key")).alias("first")).select("first.*"))
-    kept = keyed.join(first, [id_col, "text_key"], "left_semi").dropDuplicates([id_col, "text_key"])
-    return kept.select(columns).unionAll(docs.filter(own.isNull()))
+    keyed = docs.filter(F.col(id_col).isNotNull()).select(
+        F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.col(text_col).alias("body"),
+        F.xxhash64(id_col, text_col).alias("text_key"))
+    first = (near_duplicate_components(spark, keyed, "text_key", "body", words, percent).select("text_key", "component_id")
+             .join(keyed.select("own_id", "text_key"), "text_key")
+             .groupBy("component_id").agg(F.min(F.struct("own_id", "text_key")).alias("first")).select("first.*"))
+    kept = keyed.join(first, ["own_id", "text_key"], "left_semi").dropDuplicates(["own_id", "text_key"])
+    return kept.select("row.*").unionAll(docs.filter(F.col(id_col).isNull()))
