@@ -3,8 +3,11 @@ of the mart."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from watchmetrics.operators.metrics import (
     avg_watch_time, conversion, dau, device_distribution, restrict_days, top_movies,
@@ -111,6 +114,44 @@ def read_mart(mart: DataFrame, dates=None) -> DataFrame:
                     "computed_at").orderBy("metric_date", "metric_name")
 
 
+def same_json(a, b) -> bool:
+    """Whether two parsed JSON values are equal: numbers by value, objects in any field order, arrays in order."""
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a is b
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same_json(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same_json, a, b))
+    return a == b
+
+
+@F.udf(returnType=T.BooleanType(), useArrow=False)
+def json_equals(a: str | None, b: str | None) -> bool:
+    """Compares the JSON text of two values; text that is not JSON only equals itself."""
+    try:
+        return same_json(json.loads(a), json.loads(b))
+    except (TypeError, ValueError):
+        return a == b
+
+
+def audit_mart(expected: DataFrame, mart: DataFrame) -> DataFrame:
+    """Every day and metric name on either side with both values and whether the stored one is equal,
+    different, missing or unexpected.
+
+    ``expected`` has the rows of :func:`metrics_long`. Of several stored rows the latest computed counts.
+    The comparison runs in Python, over about a dozen rows per day.
+    """
+    key = ["metric_date", "metric_name"]
+    latest = mart.groupBy(*key).agg(F.max(F.struct("computed_at", "id", "metric_value")).alias("last")) \
+        .select(*key, unwrap_value(F.col("last.metric_value")).alias("stored_value"), F.lit(True).alias("stored"))
+    wanted = expected.select(*key, unwrap_value(F.col("metric_value")).alias("expected_value"), F.lit(True).alias("wanted"))
+    status = (F.when(F.col("stored").isNull(), F.lit("missing")).when(F.col("wanted").isNull(), F.lit("unexpected"))
+              .when(json_equals("expected_value", "stored_value"), F.lit("equal")).otherwise(F.lit("different")))
+    number = lambda name: F.when(F.col(name).rlike(r"^-?[0-9]"), F.col(name).try_cast("double"))
+    return wanted.join(latest, key, "full_outer").select(
+        *key, "expected_value", "stored_value", (number("stored_value") - number("expected_value")).alias("difference"), status.alias("status"))
+
+
 def daily_metrics_wide(mart: DataFrame) -> DataFrame:
     """One row per mart day with DAU, average watch time and conversion pivoted out
     of their JSON values, and the latest computation time of any of the day's rows."""

@@ -62,7 +62,11 @@ def compute_metrics(events: DataFrame, days: list[dt.date], top_n: int = 10,
     day_set = sorted(set(days))
     deduped = stage(dedup_events(restrict_days(events, day_set)))
     cohort_days = sorted({d - dt.timedelta(days=k) for d in day_set for k in range(RETENTION_HORIZON + 1)})
-    history = dedup_events(events, needed=["event_type"]) if dedup_all else events
+    history = events
+    if dedup_all:
+        # Only users who start a view on a cohort day can belong to its cohort.
+        starters = restrict_days(events, cohort_days).where(F.col("event_type") == "VIEW_STARTED").select("user_id").distinct()
+        history = dedup_events(events.join(starters, "user_id", "left_semi"), needed=["event_type"])
     out = {
         "agg_dau": dau(deduped, day_set),
         "agg_avg_watch_time": avg_watch_time(deduped, day_set, deduplicate=False),

@@ -82,3 +82,21 @@ def service_dashboard(samples: DataFrame, qs=(0.5, 0.95, 0.99)) -> DataFrame:
         .select("cluster", "t", F.lit("events_published").alias("panel"), F.col("event_type").alias("series"),
                 "value")
     return req.unionByName(err).unionByName(quant).unionByName(pub)
+
+
+#: From which value a panel reaches each band, lowest first.
+INFRA_BANDS = {
+    "brokers": (("red", None), ("yellow", 1), ("green", 2)),
+    "partitions": (("green", None), ("yellow", 50), ("red", 100)),
+}
+
+
+def infrastructure_bands(samples: DataFrame) -> DataFrame:
+    """Broker and partition counts of each cluster and minute, labelled red, yellow or green."""
+    value, band = F.col("value"), F.lit(None).cast("string")
+    for panel, steps in INFRA_BANDS.items():
+        for name, least in steps:
+            reached = F.col("panel") == panel if least is None else (F.col("panel") == panel) & (value >= least)
+            band = F.when(reached, F.lit(name)).otherwise(band)
+    panels = infrastructure_dashboard(samples).where(F.col("panel").isin(list(INFRA_BANDS)) & value.isNotNull())
+    return panels.select("cluster", "t", "panel", "value", band.alias("band"))

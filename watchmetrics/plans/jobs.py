@@ -22,6 +22,7 @@ from watchmetrics.operators import runs as runs_ops
 from watchmetrics.operators import series
 from watchmetrics.operators import slo
 from watchmetrics.operators import alerts
+from watchmetrics.operators import audiences, delivery, incidents, playback, recommendations
 from watchmetrics.plans import dashboards as dash
 from watchmetrics.plans import gate
 from watchmetrics.plans import daily
@@ -36,6 +37,10 @@ from watchmetrics.streaming import events as st_events
 from watchmetrics.streaming import metrics as st_metrics
 
 
+#: Least rows of a generated event table.
+SYNTHETIC_EVENTS = 120_000
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "movie_events")
 
@@ -537,7 +542,76 @@ def alert_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def synthetic_events_job(spark: SparkSession, root: str) -> DataFrame:
-    """A seeded uniform stand-in as large as the stored event table, over the 8
-    days ending at its last day."""
+    """A seeded uniform stand-in as large as the stored event table, or larger if that is
+    small, over the 8 days ending at its last day."""
     stats = _events(spark, root).agg(F.count(F.lit(1)).alias("n"), F.max("event_date").alias("last")).first()
-    return synthetic.synthetic_events(spark, n=int(stats["n"]), last_day=stats["last"], seed=42)
+    return synthetic.synthetic_events(spark, n=max(int(stats["n"]), SYNTHETIC_EVENTS), last_day=stats["last"], seed=42)
+
+
+# ---- audiences ---------------------------------------------------------------------
+
+def similar_movies_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies whose audiences overlap most with each movie's own."""
+    return audiences.similar_movies(_events(spark, root))
+
+
+def weekly_user_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    """New, retained, returning and lost users of every week."""
+    return audiences.weekly_user_growth(_events(spark, root))
+
+
+def movie_engagement_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Viewers, finishers, likers, hours watched and the usual place to give up, per movie."""
+    return audiences.movie_engagement(_events(spark, root))
+
+
+def view_playback_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds really watched per user, session and movie."""
+    return playback.view_playback_time(_events(spark, root))
+
+
+def peak_concurrent_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """The most views that ran at the same moment, per hour."""
+    return playback.peak_concurrent_views(_events(spark, root))
+
+
+def recommend_movies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten movies for every viewer. How good they are is reported by :func:`recommendation_quality_job`."""
+    return recommendations.recommend_movies(_events(spark, root))
+
+
+def recommendation_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hit rates on held-out movies of learned scores and of the most started movies."""
+    return recommendations.recommendation_quality(_events(spark, root))
+
+
+# ---- operations --------------------------------------------------------------------
+
+def event_delivery_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delays from client to event table, per event day."""
+    return delivery.event_delivery(_events(spark, root))
+
+
+def incident_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping alerts of a service as incidents, with their requests and errors."""
+    return incidents.incident_report(stage(alerts.alert_episodes(_evals(spark, root))), _log(spark, root))
+
+
+def infrastructure_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    """Broker and partition counts by the dashboard's thresholds."""
+    return dash.infrastructure_bands(_samples(spark, root))
+
+
+def audit_metric_mart_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored mart against metrics recomputed from the events."""
+    expected = mart_ops.metrics_long(mart_ops.daily_summary(_events(spark, root)))
+    return mart_ops.audit_mart(expected, read_table(spark, root, "metric_mart"))
+
+
+def delete_mart_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """The mart without its last day, so that the day can be computed from nothing."""
+    store = ms.MetricStore(fresh_dir(spark, "mart"))
+    ms.load_mart(read_table(spark, root, "metric_mart"), store.mart)
+    last = ms.read_mart(spark, store.mart).agg(F.max("metric_date")).first()[0]
+    ms.delete_mart_days(spark, store.mart, [] if last is None else [last])
+    return ms.read_mart_rows(spark, store.mart)

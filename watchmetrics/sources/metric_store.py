@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmetrics.operators.mart import unwrap_value
@@ -88,16 +88,19 @@ def _write_mart(rows: DataFrame, path: str) -> None:
     """
     names = _mart_versions(rows.sparkSession, path, complete=False)
     number = int(names[-1].split("=")[1]) + 1 if names else 0
-    rows.select(*MART_COLUMNS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true") \
+    rows.select("id", *MART_COLUMNS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true") \
         .parquet(f"{path}/version={number:012d}")
 
 
+def read_mart_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The mart at ``path`` with the ids of its rows."""
+    names = _mart_versions(spark, path, complete=True)
+    return spark.read.schema(METRIC_MART).parquet(f"{path}/{names[-1]}") if names else spark.createDataFrame([], METRIC_MART)
+
+
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """The mart at ``path`` as (metric_date, metric_name, metric_value, computed_at)."""
-    names = _mart_versions(spark, path, complete=True)
-    if not names:
-        return spark.createDataFrame([], METRIC_MART).select(*MART_COLUMNS)
-    return spark.read.schema(METRIC_MART).parquet(f"{path}/{names[-1]}").select(*MART_COLUMNS)
+    return read_mart_rows(spark, path).select(*MART_COLUMNS)
 
 
 def load_mart(mart: DataFrame, path: str) -> None:
@@ -109,19 +112,24 @@ def upsert_mart(spark: SparkSession, path: str, new_rows: DataFrame, computed_at
                 replace_days: Iterable | None = None) -> None:
     """Insert or update mart rows by (metric_date, metric_name), all or none of them.
 
-    Without ``replace_days`` no row is ever deleted; days listed there lose the
+    An updated row keeps its id, a new one gets the next. Without ``replace_days`` no row is ever deleted; days listed there lose the
     names this run did not produce (a rerun of a day replaces the day).
     """
     new = stage(new_rows.select("metric_date", "metric_name", "metric_value")
                 .withColumn("computed_at", F.lit(computed_at).cast("timestamp")))
-    kept = _without_days(read_mart(spark, path), replace_days or ()) \
-        .join(new.select("metric_date", "metric_name"), ["metric_date", "metric_name"], "left_anti")
-    _write_mart(kept.unionByName(new), path)
+    key, old = ["metric_date", "metric_name"], read_mart_rows(spark, path)
+    kept = _without_days(old, replace_days or ()).join(new.select(*key), key, "left_anti")
+    known = new.join(old.groupBy(*key).agg(F.max("id").alias("id")), key, "left")
+    # A run adds about a dozen rows per day, so numbering them in one task is cheap.
+    last = old.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last"))
+    fresh = F.row_number().over(Window.partitionBy(F.col("id").isNull()).orderBy(*key))
+    numbered = known.crossJoin(F.broadcast(last)).withColumn("id", F.coalesce("id", F.col("last") + fresh)).drop("last")
+    _write_mart(kept.unionByName(numbered), path)
 
 
 def delete_mart_days(spark: SparkSession, path: str, days: Iterable) -> None:
     """Delete every mart row of the listed days."""
-    _write_mart(_without_days(read_mart(spark, path), days), path)
+    _write_mart(_without_days(read_mart_rows(spark, path), days), path)
 
 
 def _without_days(mart: DataFrame, days: Iterable) -> DataFrame:
