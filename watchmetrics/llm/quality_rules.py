@@ -30,7 +30,7 @@ MAX_REPEAT_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 #: Distinct words whose tokens a task remembers; beyond it the memory starts anew.
-CACHED_WORDS = 50_000
+CACHED_WORDS = 100_000
 #: How many half interquartile ranges a measure may lie below and above its group's median.
 BELOW, ABOVE = 4.0, 9.0
 #: Sources are dealt to so many votes; a vote needs so many texts, and a group so many votes.
