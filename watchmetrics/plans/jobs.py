@@ -31,7 +31,7 @@ from watchmetrics.sources import metric_store as ms
 from watchmetrics.sources import synthetic
 from watchmetrics.sources.storage import fresh_dir, stage
 from watchmetrics.sources.tables import read_table
-from watchmetrics.schemas import ALERT_EVALS, EVENT_AVRO_SCHEMA, STORED_EVENT
+from watchmetrics.schemas import ALERT_EVALS, STORED_EVENT
 from watchmetrics.streaming import alerts as st_alerts
 from watchmetrics.streaming import events as st_events
 from watchmetrics.streaming import metrics as st_metrics
@@ -198,11 +198,6 @@ def encode_wire_events_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.encode_wire_events(ev_ops.dedup_events(_events(spark, root)))
 
 
-def decode_avro_events_job(spark: SparkSession, root: str) -> DataFrame:
-    """Frame headers of the topic's binary messages, decoded against the event schema."""
-    return ingest.decode_framed_events(_messages(spark, root), {1: EVENT_AVRO_SCHEMA})
-
-
 # ---- event table writes --------------------------------------------------------
 
 def _last_event_day(events: DataFrame):
