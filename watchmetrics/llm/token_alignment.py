@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain
@@ -56,13 +57,17 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
 
 
-def counted(*keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct rows of the key columns in order, and the summed times of each."""
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    changed = np.any([k[1:] != k[:-1] for k in keys], axis=0) if len(order) else np.zeros(0, bool)
-    first = np.flatnonzero(np.r_[True, changed])[:len(order)]
-    return *[k[first] for k in keys], np.add.reduceat(times[order], first) if len(order) else times
+def counted(a: np.ndarray, b: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs (a, b) in order, and the summed times of each. All values of a block's columns fit in one number."""
+    if not len(a):
+        return a, b, times
+    width = int(b.max()) + 1
+    assert (int(a.max()) + 1) * width < 2**63
+    both = a * width + b
+    order = np.argsort(both)
+    both = both[order]
+    first = np.flatnonzero(np.r_[True, both[1:] != both[:-1]])
+    return both[first] // width, both[first] % width, np.add.reduceat(times[order], first)
 
 
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -119,8 +124,9 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns of ``_FIELDS`` for a block of texts."""
-        known: dict[str, int] = {}
-        cuts = [[known.setdefault(w, len(known)) for w in self.words(text)] for text in texts]
+        known = defaultdict()
+        known.default_factory = known.__len__  # a new word gets the next number
+        cuts = [[*map(known.__getitem__, self.words(text))] for text in texts]
         return self.of_documents(cuts, *self.of_words([*known]))
 
     def of_words(self, words: list[str]):
