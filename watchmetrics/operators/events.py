@@ -115,10 +115,6 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def event_type_in(types: Iterable[str]) -> Column:
-    return F.col("event_type").isin(list(types))
-
-
 # Reference SQL (DuckDB) over views named like the tables.
 COMPACT_EVENTS_SQL = """
 SELECT * FROM movie_events

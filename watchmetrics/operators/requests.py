@@ -234,10 +234,6 @@ def latency_summary_approx(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return _report(log, exact=False, accuracy=accuracy)
 
 
-def p95_ms_2dp(p95_seconds: Column) -> Column:
-    return round_half_even(p95_seconds * F.lit(1000.0), 2)
-
-
 # Reference SQL (DuckDB) over views named like the tables.
 _REQUESTS_CTE = """
 r0 AS (SELECT DISTINCT ON (request_id) * FROM request_log

@@ -22,7 +22,7 @@ from watchmetrics.operators import runs as runs_ops
 from watchmetrics.operators import series
 from watchmetrics.operators import slo
 from watchmetrics.operators import alerts
-from watchmetrics.operators import audiences, delivery, incidents, playback, recommendations
+from watchmetrics.operators import audiences, binary_events, churn, delivery, incidents, playback, recommendations
 from watchmetrics.plans import dashboards as dash
 from watchmetrics.plans import gate
 from watchmetrics.plans import daily
@@ -264,6 +264,17 @@ def publish_events_job(spark: SparkSession, root: str) -> DataFrame:
     return io.publish_events(_events(spark, root), target, partitions=3)
 
 
+def decode_binary_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of the binary topic with its status and typed event fields."""
+    return binary_events.decode_binary_events(read_table(spark, root, "wire_messages"), read_table(spark, root, "wire_schemas"))
+
+
+def recover_lost_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Add events of the binary topic that were never stored to a copy of the event table; return them."""
+    path = _landed_copy(spark, root, "recover")
+    return io.recover_lost_events(read_table(spark, root, "wire_messages"), read_table(spark, root, "wire_schemas"), path)
+
+
 # ---- metric store writes ---------------------------------------------------------
 
 def write_metric_tables_job(spark: SparkSession, root: str) -> DataFrame:
@@ -580,6 +591,16 @@ def recommendation_quality_job(spark: SparkSession, root: str) -> DataFrame:
     return recommendations.recommendation_quality(_events(spark, root))
 
 
+def predict_user_churn_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's probability of staying away for a week. How good it is is reported by :func:`churn_quality_job`."""
+    return churn.predict_user_churn(_events(spark, root))
+
+
+def churn_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order and error of the churn probabilities for the last week, beside their plain alternatives."""
+    return churn.churn_quality(_events(spark, root))
+
+
 # ---- operations --------------------------------------------------------------------
 
 def event_delivery_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,17 @@ EVENT_MESSAGES = T.StructType([
     T.StructField("broker_ts", T.TimestampType()),
 ])
 
+WIRE_MESSAGES = T.StructType([
+    T.StructField(f.name, T.BinaryType() if f.name == "payload" else f.dataType) for f in EVENT_MESSAGES.fields
+])
+
+WIRE_SCHEMAS = T.StructType([
+    T.StructField("schema_id", T.LongType()),
+    T.StructField("subject", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("schema", T.StringType()),
+])
+
 REQUEST_LOG = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("ts", T.TimestampType()),
@@ -110,6 +121,8 @@ USER_REGISTRY = T.StructType([
 TABLE_SCHEMAS = {
     "movie_events": STORED_EVENT,
     "event_messages": EVENT_MESSAGES,
+    "wire_messages": WIRE_MESSAGES,
+    "wire_schemas": WIRE_SCHEMAS,
     "request_log": REQUEST_LOG,
     "job_runs": JOB_RUNS,
     "metric_samples": METRIC_SAMPLES,

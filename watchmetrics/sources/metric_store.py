@@ -67,10 +67,6 @@ def write_metric_table(df: DataFrame, path: str, day_col: str, days: Iterable,
     overwrite_partitions(rows, path, day_col, replace=days, present=present)
 
 
-def read_metric_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def _mart_versions(spark: SparkSession, path: str, complete: bool) -> list[str]:
     """Folder names of the mart's versions in order; complete ones end with Spark's success mark."""
     jvm = spark.sparkContext._jvm

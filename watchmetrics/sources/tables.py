@@ -19,11 +19,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
-
-
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a Parquet table or folder, optionally with a declared schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
