@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmetrics.functions.numeric import ratio, round_half_even
+from watchmetrics.functions.numeric import ratio
 from watchmetrics.functions.time import epoch_bucket, seconds_between
 from watchmetrics.operators.quantiles import exact_quantiles, quantiles_from_buckets
 
