@@ -106,6 +106,29 @@ def test_similar_texts_in_many_blocks(spark, monkeypatch):
     assert similar_texts.near_duplicate_components(spark, documents(spark, texts).limit(0)).count() == 0
 
 
+def test_long_texts_that_differ_are_told_apart_by_cells():
+    rng = np.random.default_rng(12)
+    for n in (60, 2_000, 20_000):
+        sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for _ in range(40)]
+        sets.append(np.unique(np.r_[sets[0][:-n // 20], rng.integers(0, 2**63, n // 20, dtype=np.uint64)]))  # a near copy
+        cells = [similar_texts.odd_cells(s, 80) for s in sets]
+        first = similar_texts.near_by_cells(np.zeros(41, np.int64), np.full(41, n), similar_texts.folded(cells, len(cells[0])), 80)
+        assert first.tolist() == [*range(40), 0]
+
+
+def test_good_texts_are_measured_once(spark, tokenizers_dir):
+    rng, seen = random.Random(5), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        seen.add(1)
+        return text
+
+    docs = documents(spark, [sentence(rng, 80) for _ in range(30)]).withColumn("text", read.asNondeterministic()("text"))
+    assert quality_rules.good_texts(docs, (tokenizers_dir / "piece_bpe_32k.model").read_bytes()).count() > 20
+    assert seen.value == 30
+
+
 def test_different_texts_of_one_id_all_stay(spark):
     rng = random.Random(10)
     texts = [sentence(rng, 60) for _ in range(3)]

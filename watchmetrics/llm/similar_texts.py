@@ -9,8 +9,11 @@ n-grams reaches a percentage. The join is exact and never lists all pairs:
    linked differ in few n-grams, so at least one of the first parts is equal in
    both. Nodes meet where the digest of a part is equal. A passage that many
    documents share fills few parts alone, so it brings few of them together.
-3. Nodes that meet are compared by how many n-grams they have in each of a fixed number of
-   cells, which bounds their overlap from above. What remains forms clusters.
+   Near copies share many parts; parts with the same nodes are one meeting point.
+3. N-grams are dealt to cells, about one to a cell, and each node keeps a bit per cell:
+   whether its number there is odd. Every n-gram that only one of two nodes has changes one
+   bit, so the bits that differ bound their difference from below, at any size of set.
+   What remains forms clusters.
 4. In a cluster, similar nodes form groups, each with the union of its n-grams.
    A node's overlap with the union bounds its overlap with every member; only
    groups that pass are opened and compared n-gram by n-gram.
@@ -38,8 +41,10 @@ from xxhash import xxh3_64_intdigest
 from watchmetrics.llm.components import connected_components
 from watchmetrics.sources.storage import fresh_dir
 
-#: Cells in which the n-grams of a set are counted, for sets up to LARGE and beyond; more cells bound large sets better.
-CELLS, MANY_CELLS, LARGE = 128, 512, 2_048
+#: Least number of cells that the n-grams of a set are dealt to.
+LEAST_CELLS = 64
+#: Words of 64 cells that are compared in one step.
+COMPARED_WORDS = 800_000
 #: Nodes at one meeting point, and n-grams of one cluster, that are compared in one piece.
 BLOCK_NODES = 4_000
 BLOCK_NGRAMS = 4_000_000
@@ -100,14 +105,18 @@ def part_digests(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def cell_counts(grams: np.ndarray) -> bytes:
-    """How many n-grams fall into each cell, at most 255 each."""
-    cells = CELLS if len(grams) <= LARGE else MANY_CELLS
-    return np.minimum(np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells), 255).astype(np.uint8).tobytes()
+def odd_cells(grams: np.ndarray, percent: int) -> bytes:
+    """A bit per cell: whether an odd number of n-grams falls into it.
+
+    The cells are a power of two and no fewer than the n-grams of any linked set.
+    """
+    cells = max(LEAST_CELLS, 1 << (100 * len(grams) // percent).bit_length())
+    counts = np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
 def ngram_sketch(text: Column, words: int, percent: int) -> Column:
-    """Size, digest, part digests and cell counts of every text's set of n-grams."""
+    """Size, digest, part digests and odd cells of every text's set of n-grams."""
     fields = [pa.field("n", pa.int64()), pa.field("digest", pa.binary()), pa.field("parts", pa.list_(pa.int64())),
               pa.field("cells", pa.binary())]
 
@@ -120,7 +129,7 @@ def ngram_sketch(text: Column, words: int, percent: int) -> Column:
                 n.append(len(grams))
                 digest.append(np.array([grams.sum(), (grams * (grams >> np.uint64(7))).sum()], np.uint64).tobytes())
                 parts.append(part_digests(grams, percent))
-                cells.append(cell_counts(grams))
+                cells.append(odd_cells(grams, percent))
             ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             flat = np.concatenate(parts) if parts else np.zeros(0, np.int64)
             yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
@@ -160,21 +169,21 @@ class Forest:
             self.up[max(x, y)] = min(x, y)
 
 
-def folded(cells: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counts in ``width`` cells for each set, and whether any of its cells was full."""
-    counts, full = np.zeros((len(cells), width), np.uint16), np.zeros(len(cells), bool)
+def folded(cells: list[bytes], width: int) -> np.ndarray:
+    """The odd cells of each set in words of 64, folded to ``width`` bytes."""
+    odd = np.zeros((len(cells), width // 8), np.uint64)
     sizes = np.fromiter(map(len, cells), np.int64, len(cells))
     for size in np.unique(sizes):
         at = np.flatnonzero(sizes == size)
-        own = np.frombuffer(b"".join([cells[i] for i in at]), np.uint8).reshape(len(at), -1, width)
-        counts[at], full[at] = own.sum(1), own.max((1, 2)) == 255
-    return counts, full
+        own = np.frombuffer(b"".join([cells[i] for i in at]), np.uint64).reshape(len(at), -1, width // 8)
+        odd[at] = np.bitwise_xor.reduce(own, 1)
+    return odd
 
 
-def near_by_cells(group: np.ndarray, n: np.ndarray, cells: np.ndarray, full: np.ndarray, percent: int) -> np.ndarray:
+def near_by_cells(group: np.ndarray, n: np.ndarray, odd: np.ndarray, percent: int) -> np.ndarray:
     """For rows sorted by group and size: the first row of each row's cluster within its group.
 
-    Rows belong together if their cells allow the needed overlap; full cells always do.
+    Rows belong together if no more of their cells differ than n-grams of linked sets can.
     """
     forest, at, step = Forest(len(n)), np.arange(len(n)), 0
     while len(at):
@@ -182,10 +191,9 @@ def near_by_cells(group: np.ndarray, n: np.ndarray, cells: np.ndarray, full: np.
         at = at[at + step < len(n)]
         at = at[(group[at] == group[at + step]) & (100 * n[at] >= percent * n[at + step])]
         apart = at[forest.roots(at) != forest.roots(at + step)]
-        for some in np.array_split(apart, len(apart) // 50_000 + 1):
-            most = np.minimum(cells[some], cells[some + step]).sum(1, dtype=np.int64)
-            close = (100 + percent) * most >= percent * (n[some] + n[some + step])
-            some = some[close | full[some] | full[some + step]]
+        for some in np.array_split(apart, len(apart) * odd.shape[1] // COMPARED_WORDS + 1):
+            differ = np.bitwise_count(odd[some] ^ odd[some + step]).sum(1, dtype=np.int64)
+            some = some[(100 + percent) * differ <= (100 - percent) * (n[some] + n[some + step])]
             forest.join(some, some + step)
     return forest.roots(np.arange(len(n)))
 
@@ -267,10 +275,13 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, id_col: str
     few = (sketches.join(nodes.select(F.col("node").alias("doc")), "doc", "left_semi")
            .select(F.col("doc").alias("node"), "n", "parts", "cells"))
 
+    # The members' number and digest name a meeting point. Should two points get one name, more nodes are compared, not fewer.
     meeting = (few.select("node", F.explode("parts").alias("part"))
-               .withColumn("members", F.expr("count(1) over (partition by part)")).filter("members > 1"))
+               .withColumns({"members": F.expr("count(1) over (partition by part)"),
+                             "point": F.expr("bit_xor(xxhash64(node)) over (partition by part)")})
+               .filter("members > 1").select("node", "members", "point").repartition("node").distinct())
     meeting = in_blocks(meeting.join(few.select("node", "n", "cells"), "node"), F.col("members"), BLOCK_NODES, "node")
-    keys = ["part", "block_a", "block_b"]
+    keys = ["members", "point", "block_a", "block_b"]
 
     def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys):
@@ -280,7 +291,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, id_col: str
             width = np.minimum.reduceat(np.fromiter(map(len, cells), np.int64, len(cells)), starts)[group]
             for w in np.unique(width):
                 at = np.flatnonzero(width == w)
-                first = near_by_cells(group[at], n[at], *folded([cells[i] for i in at], w), percent)
+                first = near_by_cells(group[at], n[at], folded([cells[i] for i in at], w), percent)
                 inside = first != np.arange(len(first))
                 yield pa.RecordBatch.from_arrays([pa.array(node[at[inside]]), pa.array(node[at[first[inside]]])], ["a", "b"])
 
