@@ -1,11 +1,14 @@
 """Alignment of two tokenizers against a plain walk over the tokens of whole texts."""
 
 import os
+import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from watchmetrics.llm import token_alignment
@@ -74,3 +77,17 @@ def test_query_returns_its_columns_and_accepts_an_empty_table(spark, workdir):
     found = aligned_tokens(spark, workdir)
     assert found.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert found.collect() == []
+
+
+def test_memory_does_not_grow_with_the_texts_of_a_batch():
+    folder, rng = Path(os.environ["TOKENIZER_DIR"]), random.Random(6)
+    aligner = token_alignment.Aligner((folder / "byte_bpe_50k.tiktoken").read_bytes(), (folder / "piece_bpe_32k.model").read_bytes())
+    texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 99_999)}" for _ in range(1_500)) for _ in range(200)]
+    peaks = []
+    for batch in (texts[:100], texts):  # about 1 and 2 MB
+        tracemalloc.start()
+        for block in token_alignment.blocks(pa.array(batch)):
+            aligner.align(block)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]

@@ -40,8 +40,8 @@ from watchmetrics.llm.tables import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space between two words, where no token of either side continues.
 BETWEEN_WORDS = re.compile(r"(?<=[^ ]) (?=\S)")
-#: Characters of text that are aligned together.
-BLOCK = 4_000_000
+#: Characters of text that are aligned together; a task's memory grows with them.
+BLOCK = 1_000_000
 #: Pairs of ids whose counts every task holds: the most frequent ones. The others are joined.
 COMMON_PAIRS = 1_000_000
 
