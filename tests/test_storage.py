@@ -45,6 +45,29 @@ def test_compaction_and_partition_rewrites(spark, workdir):
     assert after.where(F.col("event_date") == D2).count() == 0
 
 
+def test_ranges_grow_with_the_events(spark, monkeypatch):
+    monkeypatch.setattr(es, "RANGE_ROWS", 100)
+    events = events_df(spark, [event(f"e{i}", f"u{i}", "LIKED") for i in range(3_000)])
+    sizes = [r["count"] for r in es.layout(events, 3_000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 200
+
+
+def test_deletion_writes_the_other_rows_once(spark, workdir, monkeypatch):
+    noon = dt.datetime(2026, 1, 15, 12, tzinfo=dt.timezone.utc)
+    undated = [event("s1", "u1", "LIKED", day=None, ts=noon), event("n1", "u1", "LIKED", day=None, ts=noon)]
+    events = sample_events(spark).unionByName(events_df(spark, undated))
+    ids = ["s0", "s1", "f0", "f1", "f2", ""]
+    expected = sorted(map(str, events.where(~F.col("event_id").isin(ids)).collect()))
+    for sent, name in ((0, "joined"), (100, "sent")):
+        path = f"{workdir}/{name}"
+        es.land_events(events, path)
+        monkeypatch.setattr(es, "SENT_IDS", sent)
+        monkeypatch.setattr(es, "stage", None)  # no copy of the rows besides the table's own files
+        if sent:
+            monkeypatch.setattr(es, "layout", None)  # and no shuffle where the ids are few
+        assert sorted(map(str, es.delete_events(spark, path, ids).collect())) == expected
+
+
 def test_write_event_table_stamps_one_store_time(spark, workdir):
     start = dt.datetime.now(dt.timezone.utc)
     path = f"{workdir}/events"

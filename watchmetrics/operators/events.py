@@ -72,17 +72,18 @@ def mask_progress(events: DataFrame) -> DataFrame:
     )
 
 
-def match_ids(df: DataFrame, column: str, ids, keep: bool = True) -> DataFrame:
+def match_ids(df: DataFrame, column: str, ids, keep: bool = True, send: bool = False) -> DataFrame:
     """Rows whose ``column`` equals one of ``ids`` exactly (``keep``), or the others.
 
     ``ids`` is a Python collection or a one-column DataFrame. Either becomes a semi
-    (or anti) join, which Spark broadcasts only when the id side is small.
+    (or anti) join, which Spark broadcasts only when the id side is small, or when
+    the caller knows that it is (``send``).
     """
     how = "left_semi" if keep else "left_anti"
     if not isinstance(ids, DataFrame):
         ids = df.sparkSession.createDataFrame([(v,) for v in ids], f"{column} string")
     id_df = ids.select(F.col(ids.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return df.join(id_df, on=column, how=how)
+    return df.join(F.broadcast(id_df) if send else id_df, on=column, how=how)
 
 
 def lookup_events(events: DataFrame, ids) -> DataFrame:
