@@ -319,6 +319,29 @@ def test_mixed_documents_lie_in_the_order_of_the_mix(spark):
     assert len(got) > 600 and got == [r["doc_id"] for r in places]
 
 
+def test_mix_joins_documents_where_they_are(spark):
+    docs = stored(spark.range(50).selectExpr("id as doc_id", "concat('s', id % 3) as source", "10L as n_tokens"), "mix-joins")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # no table counts as small by its size
+    try:
+        mixed = mixing.mix(docs, "source", "n_tokens", "doc_id")
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert mixed.select("doc_id").distinct().count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stored_texts_take_less_room_than_by_default(spark, tmp_path):
+    rng = random.Random(12)
+    docs = documents(spark, [sentence(rng, 200) for _ in range(300)]).coalesce(1)
+    size = lambda df: sum(Path(f.removeprefix("file://")).stat().st_size for f in df.inputFiles())
+    docs.write.parquet(str(tmp_path / "plain"))
+    kept = stored(docs, "texts")
+    assert sorted(kept.collect()) == sorted(docs.collect())
+    assert size(kept) < 0.8 * size(spark.read.parquet(str(tmp_path / "plain")))
+
+
 def test_nearest_vectors_equal_all_products(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(300, 40)).round(2)

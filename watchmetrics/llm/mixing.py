@@ -101,7 +101,8 @@ def mix(docs: DataFrame, source_col: str, tokens_col: str, id_col: str, target_e
                             "budget": (F.col("mix_times") - F.floor("mix_times")) * total})
               .select("mix_source", "mix_block", F.least(F.greatest(F.coalesce(
                   (F.col("budget") - F.col("before")) / F.col("tokens"), F.lit(0.0)), F.lit(0.0)), F.lit(1.0)).alias("mix_part")))
-    blocks = blocks.withColumnsRenamed({"mix_source": "b_source", "mix_block": "b_block"})
+    # One row per source and block: small enough for every task, so that the documents stay where they are.
+    blocks = F.broadcast(blocks.withColumnsRenamed({"mix_source": "b_source", "mix_block": "b_block"}))
     chance = F.pmod(F.xxhash64(F.lit(seed + 2), id_col), F.lit(1 << 20)) / F.lit(float(1 << 20))
     passes = F.floor("mix_times") + (chance < F.coalesce("mix_part", F.lit(0.0))).cast("long")
     read = (dealt.join(blocks, F.col("mix_source").eqNullSafe(F.col("b_source")) & (F.col("mix_block") == F.col("b_block")), "left")

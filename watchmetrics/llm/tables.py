@@ -13,7 +13,10 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back."""
+    """Write ``df`` to the shared work folder and read it back.
+
+    Stored texts stay there while later steps run; zstd makes them a third smaller than Spark's default codec.
+    """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
